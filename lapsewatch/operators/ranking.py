@@ -5,7 +5,10 @@ the whole group in a single task. Instead, rows are cut into value ranges at
 approximate quantiles (equal values always share a range), each range is ordered
 by its own window task, and the small table of range totals gives every range
 its starting offset. Results are exact; only the balance of the work depends on
-the approximate cut points. The number of ranges follows
+the approximate cut points, which are collected once (a bounded list per group)
+so that every step sees the same ranges. Groups must be few (models, folds,
+flags); many small groups can use a plain partitioned window instead. The
+number of ranges follows
 ``spark.sql.shuffle.partitions``, so it grows with the cluster's configuration.
 """
 
@@ -15,6 +18,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _n_ranges(df: DataFrame, n_ranges: int | None) -> int:
@@ -46,10 +50,13 @@ def positions(
     w = weight if weight is not None else F.lit(1).cast("bigint")
     keyed = df.withColumn("_rk", range_key.cast("double")).withColumn("_w", w)
     if qs:
-        cuts = keyed.groupBy(*groups).agg(F.percentile_approx("_rk", qs, 10000).alias("_cuts"))
-        # One row per group holding b - 1 cut points: its size is set by the range count.
+        # Cut points are collected (at most b - 1 values per group) and sent back as a
+        # local table, so every later step sees the same ranges.
+        rows = keyed.groupBy(*groups).agg(F.percentile_approx("_rk", qs, 10000).alias("_cuts")).collect()
+        schema = keyed.select(*groups).schema.add("_cuts", T.ArrayType(T.DoubleType()))
+        cuts = df.sparkSession.createDataFrame([tuple(r) for r in rows], schema)
         keyed = keyed.join(F.broadcast(cuts), list(groups), "left")
-        keyed = keyed.withColumn("_range", F.size(F.filter(F.col("_cuts"), lambda x: x < F.col("_rk")))).drop("_cuts")
+        keyed = keyed.withColumn("_range", F.coalesce(F.size(F.filter(F.col("_cuts"), lambda x: x < F.col("_rk"))), F.lit(0))).drop("_cuts")
     else:
         keyed = keyed.withColumn("_range", F.lit(0))
     totals = keyed.groupBy(*groups, "_range").agg(F.sum("_w").alias("_tot"))
@@ -77,3 +84,30 @@ def average_rank(df: DataFrame, value: str, groups: Sequence[str], out: str, n_r
     placed = placed.join(F.broadcast(sizes), list(groups), "left")
     ranks = placed.select(*groups, value, ((F.col("_below") + (F.col("_c") + 1) / 2) / F.col("_n")).alias(out))
     return df.join(ranks, [*groups, value], "left")
+
+
+def exact_quantile(df: DataFrame, value: str, groups: Sequence[str], q: float, out: str = "quantile") -> DataFrame:
+    """Per group, the ``q`` quantile of ``value`` with linear interpolation.
+
+    Position ``q * (n - 1)`` (from 0) of the sorted non-null values, interpolated
+    between its two neighbours, as NumPy's default. Distinct values are counted
+    first and placed by ``positions``, so no task sorts a whole group.
+    """
+    if not groups:
+        return exact_quantile(df.withColumn("_g", F.lit(0)), value, ["_g"], q, out).drop("_g")
+    v = F.col(value)
+    counts = df.where(v.isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
+    sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
+    placed = positions(counts, groups, v, [v], out="_below", weight=F.col("_c"))
+    placed = placed.join(F.broadcast(sizes), list(groups), "left")
+    pos = F.lit(q) * (F.col("_n") - 1)
+    k = F.floor(pos)
+    k1 = F.least(k + 1, F.col("_n") - 1)
+
+    def holds(i):
+        return (F.col("_below") <= i) & (i < F.col("_below") + F.col("_c"))
+
+    picked = placed.groupBy(*groups).agg(
+        F.max(F.when(holds(k), v)).alias("_lo"), F.max(F.when(holds(k1), v)).alias("_hi"), F.first(pos - k).alias("_frac")
+    )
+    return picked.select(*groups, (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias(out))

@@ -29,7 +29,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _canon(v):
-    if v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
+    if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
         return None
     if isinstance(v, (np.floating, float)):
         return float(v)
