@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lapsewatch.config import StudyConfig
 from lapsewatch.functions.columns import ratio_or_zero
@@ -79,6 +80,50 @@ def balance_features(block: DataFrame, pop: Population, cfg: StudyConfig) -> Dat
     return out.withColumn("bal_last_vs_30d_mean", ratio_or_zero(F.col("bal_last"), F.col("bal_mean_30d") + 1))
 
 
+BALANCE_DAY_STATE = T.StructType(
+    [
+        T.StructField(KEY, T.StringType()),
+        T.StructField("DATE", T.DateType()),
+        T.StructField("n_reports", T.LongType()),
+        T.StructField("n_values", T.LongType()),
+        T.StructField("bal_sum", T.DoubleType()),
+        T.StructField("bal_min", T.DoubleType()),
+        T.StructField("bal_max", T.DoubleType()),
+    ]
+)
+
+
+def balance_day_partials(balances: DataFrame) -> DataFrame:
+    """Mergeable per account and day state of a batch of balance rows (NaN already NULL)."""
+    b = F.col("AVAILABLE_BALANCE")
+    return balances.groupBy(KEY, "DATE").agg(
+        F.count(F.lit(1)).alias("n_reports"), F.count(b).alias("n_values"), F.sum(b).alias("bal_sum"), F.min(b).alias("bal_min"), F.max(b).alias("bal_max")
+    )
+
+
+def combine_balance_days(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Add a batch's partial state to the stored state, key by key."""
+    both = current.unionByName(batch)
+    return both.groupBy(KEY, "DATE").agg(
+        F.sum("n_reports").alias("n_reports"),
+        F.sum("n_values").alias("n_values"),
+        F.sum("bal_sum").alias("bal_sum"),
+        F.min("bal_min").alias("bal_min"),
+        F.max("bal_max").alias("bal_max"),
+    )
+
+
+def balance_days_view(state: DataFrame) -> DataFrame:
+    """The day table from merged state: mean of non-null reports, report count, conflict flag."""
+    return state.select(
+        KEY,
+        "DATE",
+        (F.col("bal_sum") / F.when(F.col("n_values") > 0, F.col("n_values"))).alias("AVAILABLE_BALANCE"),
+        "n_reports",
+        F.coalesce(F.col("bal_min") != F.col("bal_max"), F.lit(False)).alias("conflicting"),
+    )
+
+
 def balance_days_merged(balances: DataFrame) -> DataFrame:
     """One row per account and day: mean of the day's non-null reports, report count, conflict flag."""
     b = F.col("AVAILABLE_BALANCE")

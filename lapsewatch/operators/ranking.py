@@ -87,27 +87,34 @@ def average_rank(df: DataFrame, value: str, groups: Sequence[str], out: str, n_r
 
 
 def exact_quantile(df: DataFrame, value: str, groups: Sequence[str], q: float, out: str = "quantile") -> DataFrame:
-    """Per group, the ``q`` quantile of ``value`` with linear interpolation.
+    """Per group, the ``q`` quantile of ``value`` with linear interpolation (see ``exact_quantiles``)."""
+    return exact_quantiles(df, value, groups, {out: q})
+
+
+def exact_quantiles(df: DataFrame, value: str, groups: Sequence[str], qs: dict[str, float]) -> DataFrame:
+    """Per group, one column per entry of ``qs``: that quantile of ``value``, linearly interpolated.
 
     Position ``q * (n - 1)`` (from 0) of the sorted non-null values, interpolated
     between its two neighbours, as NumPy's default. Distinct values are counted
-    first and placed by ``positions``, so no task sorts a whole group.
+    first and placed by ``positions``, so no task sorts a whole group, and all
+    quantiles come out of the same placement.
     """
     if not groups:
-        return exact_quantile(df.withColumn("_g", F.lit(0)), value, ["_g"], q, out).drop("_g")
+        return exact_quantiles(df.withColumn("_g", F.lit(0)), value, ["_g"], qs).drop("_g")
     v = F.col(value)
     counts = df.where(v.isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
     sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("_n"))
     placed = positions(counts, groups, v, [v], out="_below", weight=F.col("_c"))
     placed = placed.join(F.broadcast(sizes), list(groups), "left")
-    pos = F.lit(q) * (F.col("_n") - 1)
-    k = F.floor(pos)
-    k1 = F.least(k + 1, F.col("_n") - 1)
 
     def holds(i):
         return (F.col("_below") <= i) & (i < F.col("_below") + F.col("_c"))
 
-    picked = placed.groupBy(*groups).agg(
-        F.max(F.when(holds(k), v)).alias("_lo"), F.max(F.when(holds(k1), v)).alias("_hi"), F.first(pos - k).alias("_frac")
-    )
-    return picked.select(*groups, (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias(out))
+    aggs, outs = [], []
+    for j, (name, q) in enumerate(qs.items()):
+        pos = F.lit(q) * (F.col("_n") - 1)
+        k = F.floor(pos)
+        k1 = F.least(k + 1, F.col("_n") - 1)
+        aggs += [F.max(F.when(holds(k), v)).alias(f"_lo{j}"), F.max(F.when(holds(k1), v)).alias(f"_hi{j}"), F.first(pos - k).alias(f"_f{j}")]
+        outs.append((F.col(f"_lo{j}") + F.col(f"_f{j}") * (F.col(f"_hi{j}") - F.col(f"_lo{j}"))).alias(name))
+    return placed.groupBy(*groups).agg(*aggs).select(*groups, *outs)
