@@ -57,27 +57,36 @@ def breslow_curves(oof: DataFrame, labels: DataFrame, cfg: StudyConfig, models:
     )
     caps = exact_quantile(base, "risk", ["model", "fold"], cfg.hazard_cap_quantile, out="cap")
     r = F.least(F.greatest(F.col("risk"), F.lit(cfg.risk_floor)), F.col("cap"))
-    per_time = (
-        base.join(F.broadcast(caps), ["model", "fold"])
-        .groupBy("model", "fold", "DURATION_DAYS")
-        .agg(F.sum("EVENT_FLAG").cast("bigint").alias("events"), F.sum(r).alias("_r"))
+    clipped = base.join(F.broadcast(caps), ["model", "fold"]).withColumn("risk", r)
+    curves = breslow_from(clipped, ["model", "fold"])
+    grid = _grid(oof.sparkSession, models, cfg)
+    empty = grid.join(curves.select("model", "fold").distinct(), ["model", "fold"], "left_anti").select(
+        "model", "fold", F.lit(0.0).alias("event_time"), F.lit(0).cast("bigint").alias("events"), F.lit(0.0).alias("risk_sum"), F.lit(0.0).alias("cum_hazard")
+    )
+    return curves.unionByName(empty)
+
+
+def breslow_from(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Breslow cumulative hazard per group from (risk, DURATION_DAYS, EVENT_FLAG) rows.
+
+    Rows are first summed per distinct duration, so both running sums (the risk
+    set, from the longest duration down, and the hazard, from the shortest up)
+    see one row per duration instead of one per account.
+    """
+    groups = list(groups)
+    per_time = rows.groupBy(*groups, "DURATION_DAYS").agg(
+        F.sum("EVENT_FLAG").cast("bigint").alias("events"), F.sum("risk").alias("_r")
     )
-    later = Window.partitionBy("model", "fold").orderBy(F.desc("DURATION_DAYS")).rowsBetween(Window.unboundedPreceding, 0)
+    later = Window.partitionBy(*groups).orderBy(F.desc("DURATION_DAYS")).rowsBetween(Window.unboundedPreceding, 0)
     with_sets = per_time.withColumn("risk_sum", F.sum("_r").over(later)).where(F.col("events") > 0)
-    upto = Window.partitionBy("model", "fold").orderBy("DURATION_DAYS").rowsBetween(Window.unboundedPreceding, 0)
-    curves = with_sets.select(
-        "model",
-        "fold",
+    upto = Window.partitionBy(*groups).orderBy("DURATION_DAYS").rowsBetween(Window.unboundedPreceding, 0)
+    return with_sets.select(
+        *groups,
         F.col("DURATION_DAYS").alias("event_time"),
         "events",
         "risk_sum",
         F.sum(F.col("events") / F.col("risk_sum")).over(upto).alias("cum_hazard"),
     )
-    grid = _grid(oof.sparkSession, models, cfg)
-    empty = grid.join(curves.select("model", "fold").distinct(), ["model", "fold"], "left_anti").select(
-        "model", "fold", F.lit(0.0).alias("event_time"), F.lit(0).cast("bigint").alias("events"), F.lit(0.0).alias("risk_sum"), F.lit(0.0).alias("cum_hazard")
-    )
-    return curves.unionByName(empty)
 
 
 def _grid(spark, models: Sequence[str], cfg: StudyConfig) -> DataFrame:
