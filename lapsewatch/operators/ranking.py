@@ -35,20 +35,27 @@ def positions(
     out: str = "_pos",
     weight: Column | None = None,
     n_ranges: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``out``: the total ``weight`` (default 1 per row) of rows before this one in ``order``.
 
     ``range_key`` must be numeric and non-decreasing along ``order`` (for example the
     value itself, or a numeric prefix of a text key). With unit weights and a unique
     order this is the 0-based row position within the group.
+
+    With ``materialize`` the input is checkpointed once, so the cut-point job and
+    the final job read it instead of both recomputing an expensive upstream plan;
+    pass False when the input is a cheap scan.
     """
     if not groups:
-        out_df = positions(df.withColumn("_g", F.lit(0)), ["_g"], range_key, order, out, weight, n_ranges)
+        out_df = positions(df.withColumn("_g", F.lit(0)), ["_g"], range_key, order, out, weight, n_ranges, materialize)
         return out_df.drop("_g")
     b = _n_ranges(df, n_ranges)
     qs = [i / b for i in range(1, b)]
     w = weight if weight is not None else F.lit(1).cast("bigint")
     keyed = df.withColumn("_rk", range_key.cast("double")).withColumn("_w", w)
+    if qs and materialize:
+        keyed = keyed.checkpoint(eager=True)
     if qs:
         # Cut points are collected (at most b - 1 values per group) and sent back as a
         # local table, so every later step sees the same ranges.

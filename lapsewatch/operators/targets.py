@@ -44,14 +44,14 @@ def _digest_prefix(digest: F.Column) -> F.Column:
 def stratified_folds(labels: DataFrame, cfg: StudyConfig) -> DataFrame:
     """Fold ``p mod k`` for the account at position ``p`` of its flag's seeded MD5 order."""
     keyed = labels.select(KEY, "EVENT_FLAG", seeded_digest(cfg.seed, F.col(KEY)).alias("_h"))
-    placed = positions(keyed, ["EVENT_FLAG"], _digest_prefix(F.col("_h")), [F.col("_h"), F.col(KEY)], out="_p")
+    placed = positions(keyed, ["EVENT_FLAG"], _digest_prefix(F.col("_h")), [F.col("_h"), F.col(KEY)], out="_p", materialize=False)
     return placed.select(KEY, "EVENT_FLAG", (F.col("_p") % cfg.folds).cast("int").alias("fold"))
 
 
 def search_sample(labels: DataFrame, cfg: StudyConfig) -> DataFrame:
     """The first ``min(search_sample, n)`` accounts of the seeded MD5 order, with their position."""
     keyed = labels.select(KEY, seeded_digest(cfg.seed, F.col(KEY)).alias("_h"))
-    placed = positions(keyed, [], _digest_prefix(F.col("_h")), [F.col("_h"), F.col(KEY)], out="sample_pos")
+    placed = positions(keyed, [], _digest_prefix(F.col("_h")), [F.col("_h"), F.col(KEY)], out="sample_pos", materialize=False)
     return placed.where(F.col("sample_pos") < cfg.search_sample).select(KEY, F.col("sample_pos").cast("bigint"))
 
 

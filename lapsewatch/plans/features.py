@@ -164,6 +164,9 @@ def quiet_accounts(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAUL
     n7 = F.col("out_txn_count_7d") + F.col("in_txn_count_7d")
     n30 = F.col("out_txn_count_30d") + F.col("in_txn_count_30d")
     rates = f.select(KEY, n7.alias("n_7"), n30.alias("n_30"), ((n7 + 1) / (n30 + 1)).alias("activity_rate_7_vs_30"))
+    # The ranking reads the rates twice (value counts, then the join back), so the
+    # transfer aggregation behind them is written once instead of run twice.
+    rates = rates.checkpoint(eager=True)
     ranked = average_rank(rates.withColumn("_neg", -F.col("activity_rate_7_vs_30")), "_neg", [], "quiet_rank")
     return ranked.select(KEY, "n_7", "n_30", "activity_rate_7_vs_30", "quiet_rank")
 

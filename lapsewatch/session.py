@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Checkpoint files of tables no longer referenced are removed by Spark itself.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
