@@ -5,11 +5,12 @@ the whole group in a single task. Instead, rows are cut into value ranges at
 approximate quantiles (equal values always share a range), each range is ordered
 by its own window task, and the small table of range totals gives every range
 its starting offset. Results are exact; only the balance of the work depends on
-the approximate cut points, which are collected once (a bounded list per group)
-so that every step sees the same ranges. Groups must be few (models, folds,
-flags); many small groups can use a plain partitioned window instead. The
-number of ranges follows
-``spark.sql.shuffle.partitions``, so it grows with the cluster's configuration.
+the approximate cut points, which are collected once so that every step sees the
+same ranges. Only groups larger than ``split_rows`` are cut; smaller groups are
+ordered whole by one task each. So the collected cut points number at most
+``(rows / split_rows) * ranges``, however many groups there are. The number of
+ranges follows ``spark.sql.shuffle.partitions``, so it grows with the cluster's
+configuration.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Groups up to this many rows are ordered whole by a single task.
+SPLIT_ROWS = 200_000
+
+
 def _n_ranges(df: DataFrame, n_ranges: int | None) -> int:
     if n_ranges:
         return max(1, n_ranges)
@@ -36,6 +41,7 @@ def positions(
     weight: Column | None = None,
     n_ranges: int | None = None,
     materialize: bool = True,
+    split_rows: int = SPLIT_ROWS,
 ) -> DataFrame:
     """Add ``out``: the total ``weight`` (default 1 per row) of rows before this one in ``order``.
 
@@ -48,7 +54,7 @@ def positions(
     pass False when the input is a cheap scan.
     """
     if not groups:
-        out_df = positions(df.withColumn("_g", F.lit(0)), ["_g"], range_key, order, out, weight, n_ranges, materialize)
+        out_df = positions(df.withColumn("_g", F.lit(0)), ["_g"], range_key, order, out, weight, n_ranges, materialize, split_rows)
         return out_df.drop("_g")
     b = _n_ranges(df, n_ranges)
     qs = [i / b for i in range(1, b)]
@@ -56,10 +62,12 @@ def positions(
     keyed = df.withColumn("_rk", range_key.cast("double")).withColumn("_w", w)
     if qs and materialize:
         keyed = keyed.checkpoint(eager=True)
+    rows = []
     if qs:
-        # Cut points are collected (at most b - 1 values per group) and sent back as a
-        # local table, so every later step sees the same ranges.
-        rows = keyed.groupBy(*groups).agg(F.percentile_approx("_rk", qs, 10000).alias("_cuts")).collect()
+        stats = keyed.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_rk", qs, 10000).alias("_cuts"))
+        rows = stats.where(F.col("_n") > split_rows).select(*groups, "_cuts").collect()
+    if rows:
+        # At most b - 1 cut points per large group, sent back as a local table.
         schema = keyed.select(*groups).schema.add("_cuts", T.ArrayType(T.DoubleType()))
         cuts = df.sparkSession.createDataFrame([tuple(r) for r in rows], schema)
         keyed = keyed.join(F.broadcast(cuts), list(groups), "left")
@@ -69,7 +77,8 @@ def positions(
     totals = keyed.groupBy(*groups, "_range").agg(F.sum("_w").alias("_tot"))
     before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0))).drop("_tot")
-    keyed = keyed.join(F.broadcast(offsets), [*groups, "_range"], "left")
+    # One row per group and range; adaptive execution broadcasts it when it is small.
+    keyed = keyed.join(offsets, [*groups, "_range"], "left")
     running = Window.partitionBy(*groups, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return keyed.withColumn(out, F.col("_off") + F.sum("_w").over(running) - F.col("_w")).drop("_rk", "_w", "_range", "_off")
 

@@ -124,3 +124,20 @@ def test_validation_reports_every_broken_rule(spark):
     }
     with pytest.raises(quality.ValidationFailed):
         quality.assert_valid(quality.validate_scores(scores, listed))
+
+
+@pytest.mark.parametrize("split_rows", [0, 10_000])
+def test_positions_with_and_without_ranges(spark, split_rows):
+    from lapsewatch.operators.ranking import positions
+
+    # Made-up rows: two groups, many ties, uneven weights.
+    rows = [(g, float((i * 7) % 13), i % 4 + 1, i) for g in ("x", "y") for i in range(200 if g == "x" else 30)]
+    df = spark.createDataFrame(rows, "g string, v double, w int, i int")
+    got = positions(df, ["g"], F.col("v"), [F.col("v"), F.col("i")], out="p", weight=F.col("w"), n_ranges=4, split_rows=split_rows)
+    got = {(r.g, r.i): r.p for r in got.collect()}
+    for g in ("x", "y"):
+        mine = sorted([r for r in rows if r[0] == g], key=lambda r: (r[1], r[3]))
+        acc = 0
+        for r in mine:
+            assert got[(g, r[3])] == acc
+            acc += r[2]
