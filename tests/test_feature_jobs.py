@@ -45,3 +45,25 @@ def test_job_matches_reference_sql(spark, request, folder, job):
     actual = getattr(fp, job)(spark, data_dir).toPandas()
     expected = duck(data_dir).sql(reference_sql(job)).df()
     assert_same(actual, expected)
+
+
+def test_rows_after_the_cutoff_change_no_feature(spark, data_root, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    base = os.path.join(data_root, "sf0.001")
+    folder = tmp_path / "later"
+    folder.mkdir()
+    for name in ("dayend_balance", "kyc", "train_labels", "scoring_accounts"):
+        os.symlink(os.path.join(base, f"{name}.parquet"), folder / f"{name}.parquet")
+    transfers = spark.read.parquet(os.path.join(base, "transfers.parquet"))
+    # Made-up extra transfers: every stored row again, dated after the cutoff day.
+    later = transfers.withColumn("TRX_DATETIME", F.lit("2024-04-01 00:00:00")).unionByName(
+        transfers.withColumn("TRX_DATETIME", F.lit("2024-04-09T23:59:59.5"))
+    )
+    transfers.unionByName(later).write.parquet(str(folder / "transfers.parquet"))
+    for job in ("txn_totals", "txn_windows", "txn_recency", "txn_type_pivot", "activity_decline"):
+        before = getattr(fp, job)(spark, base).toPandas()
+        after = getattr(fp, job)(spark, str(folder)).toPandas()
+        assert_same(after, before)
