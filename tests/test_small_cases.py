@@ -141,3 +141,29 @@ def test_positions_with_and_without_ranges(spark, split_rows):
         for r in mine:
             assert got[(g, r[3])] == acc
             acc += r[2]
+
+
+def test_folds_and_sample_do_not_depend_on_partitioning(spark, sf01):
+    from lapsewatch.plans import labels as lp
+
+    def run(n):
+        old = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(n))
+        try:
+            folds = sorted(tuple(r) for r in lp.stratified_folds(spark, sf01).collect())
+            sample = sorted(tuple(r) for r in lp.search_sample(spark, sf01).collect())
+            ranks = sorted(tuple(r) for r in average_rank(lp._labels(spark, sf01), "DURATION_DAYS", [], "r", n_ranges=n).collect())
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", old)
+        return folds, sample, ranks
+
+    assert run(3) == run(17)
+
+
+def test_fold_sizes_within_a_stratum_differ_by_at_most_one(spark, sf01):
+    from lapsewatch.plans import labels as lp
+
+    sizes = lp.stratified_folds(spark, sf01).groupBy("EVENT_FLAG", "fold").count().collect()
+    for flag in (0, 1):
+        counts = [r["count"] for r in sizes if r.EVENT_FLAG == flag]
+        assert len(counts) == DEFAULT.folds and max(counts) - min(counts) <= 1
