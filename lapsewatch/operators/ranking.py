@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lapsewatch.session import checkpointed
+
 
 # Groups up to this many rows are ordered whole by a single task.
 SPLIT_ROWS = 200_000
@@ -61,7 +63,7 @@ def positions(
     w = weight if weight is not None else F.lit(1).cast("bigint")
     keyed = df.withColumn("_rk", range_key.cast("double")).withColumn("_w", w)
     if qs and materialize:
-        keyed = keyed.checkpoint(eager=True)
+        keyed = checkpointed(keyed)
     rows = []
     if qs:
         stats = keyed.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_rk", qs, 10000).alias("_cuts"))

@@ -19,6 +19,7 @@ from lapsewatch.operators.population import KEY, base_population as _base_popula
 from lapsewatch.operators.ranking import average_rank
 from lapsewatch.sources import tables as src
 from lapsewatch.study import Study
+from lapsewatch.session import checkpointed
 
 
 def scan_transactions(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -166,7 +167,7 @@ def quiet_accounts(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAUL
     rates = f.select(KEY, n7.alias("n_7"), n30.alias("n_30"), ((n7 + 1) / (n30 + 1)).alias("activity_rate_7_vs_30"))
     # The ranking reads the rates twice (value counts, then the join back), so the
     # transfer aggregation behind them is written once instead of run twice.
-    rates = rates.checkpoint(eager=True)
+    rates = checkpointed(rates)
     ranked = average_rank(rates.withColumn("_neg", -F.col("activity_rate_7_vs_30")), "_neg", [], "quiet_rank")
     return ranked.select(KEY, "n_7", "n_30", "activity_rate_7_vs_30", "quiet_rank")
 
