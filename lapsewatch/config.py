@@ -35,6 +35,14 @@ class StudyConfig:
     report_risk_weights: tuple[float, ...] = (0.25, 0.20, 0.25, 0.10, 0.10, 0.10)
     # Probability weights in order cox, rf, aft, horizon classifier.
     report_prob_weights: tuple[float, ...] = (0.25, 0.25, 0.25, 0.25)
+    # Options that correct behaviours of the original study; None/False keeps them.
+    # Days since the last transfer for a direction with no transfer at all (else 0).
+    never_active_days: int | None = None
+    # Cutoff balance: the last known balance on or before the cutoff instead of
+    # the mean of reports dated exactly on it (0 when there is none).
+    carry_forward_balance: bool = False
+    # A fixed cap for Cox and forest risks instead of the scored batch's quantile.
+    fixed_hazard_cap: float | None = None
     # Accounts above this count are never broadcast; joins shuffle instead.
     broadcast_key_limit: int = 2_000_000
     extra: dict = field(default_factory=dict, compare=False)

@@ -42,9 +42,10 @@ def ratio_or_zero(num: Column, den: Column) -> Column:
 
 
 def whole_days_to(ts: Column, day: dt.date | Column) -> Column:
-    """Whole days elapsed from ``ts`` to 00:00 of ``day``, rounded down, at least 0."""
+    """Whole days elapsed from ``ts`` to 00:00 of ``day``, rounded down, at least 0; NULL without a time."""
     end = F.lit(dt.datetime.combine(day, dt.time())) if isinstance(day, dt.date) else day.cast("timestamp_ntz")
-    return F.greatest(F.timestamp_diff("DAY", ts, end.cast("timestamp_ntz")), F.lit(0)).cast("bigint")
+    # greatest() skips NULL, so a missing time is kept NULL explicitly.
+    return F.when(ts.isNotNull(), F.greatest(F.timestamp_diff("DAY", ts, end.cast("timestamp_ntz")), F.lit(0))).cast("bigint")
 
 
 def slug(text: Column) -> Column:

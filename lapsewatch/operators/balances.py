@@ -38,7 +38,9 @@ def balance_block(balances: DataFrame, pop: Population, cfg: StudyConfig) -> Dat
     b, day = F.col("AVAILABLE_BALANCE"), F.col("DATE")
     x = F.datediff(day, F.lit(cfg.period_start)).cast("double")
     aggs = _stats(b, "total") + [
-        F.avg(F.when(day == F.lit(cfg.cutoff), b)).alias("bal_last"),
+        (
+            F.max_by(b, F.when(b.isNotNull(), F.struct(day, b))) if cfg.carry_forward_balance else F.avg(F.when(day == F.lit(cfg.cutoff), b))
+        ).alias("bal_last"),
         # NULL exactly when fewer than two distinct days carry a balance.
         F.regr_slope(b, x).alias("_slope"),
     ]

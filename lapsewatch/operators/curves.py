@@ -35,7 +35,10 @@ def hazard_caps(preds: DataFrame, cfg: StudyConfig, batch: Sequence[str] = BATCH
 def clip_hazard(preds: DataFrame, cfg: StudyConfig, approx: bool = False) -> DataFrame:
     """Cox and forest risks clipped to ``[risk_floor, cap of their batch]``."""
     rows = preds.where(F.col("model").isin(*HAZARD_MODELS))
-    caps = hazard_caps(rows, cfg, approx=approx)
+    if cfg.fixed_hazard_cap is not None:
+        caps = rows.select(*BATCH).distinct().withColumn("cap", F.lit(float(cfg.fixed_hazard_cap)))
+    else:
+        caps = hazard_caps(rows, cfg, approx=approx)
     # One row per model, split and fold: bounded by the number of batches.
     joined = rows.join(F.broadcast(caps), list(BATCH), "left")
     clipped = F.least(F.greatest(F.col("risk"), F.lit(cfg.risk_floor)), F.col("cap"))

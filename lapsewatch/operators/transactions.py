@@ -136,12 +136,13 @@ def transaction_features(block: DataFrame, pop: Population, cfg: StudyConfig, to
     joined = pop.left_join(block)
     cols: list[Column] = [F.col(KEY)]
     zero_d, zero_l = F.lit(0.0), F.lit(0).cast("bigint")
+    never = zero_l if cfg.never_active_days is None else F.lit(cfg.never_active_days).cast("bigint")
     for p in SIDES:
         cols += [
             F.coalesce(F.col(f"{p}_txn_count_total"), zero_l).alias(f"{p}_txn_count_total"),
             *[F.coalesce(F.col(f"{p}_amt_{s}_total"), zero_d).alias(f"{p}_amt_{s}_total") for s in ("sum", "mean", "std", "max")],
             _active_days(p, cfg, 0).alias(f"{p}_active_days_total"),
-            F.coalesce(whole_days_to(F.col(f"_{p}_last_time"), cfg.cutoff), zero_l).alias(f"{p}_days_since_last_txn"),
+            F.coalesce(whole_days_to(F.col(f"_{p}_last_time"), cfg.cutoff), never).alias(f"{p}_days_since_last_txn"),
         ]
         for w in cfg.windows:
             first = (cfg.window_start(w) - cfg.period_start).days
