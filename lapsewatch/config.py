@@ -41,6 +41,9 @@ class StudyConfig:
     # Cutoff balance: the last known balance on or before the cutoff instead of
     # the mean of reports dated exactly on it (0 when there is none).
     carry_forward_balance: bool = False
+    # An account censored at or before horizon h: "churn" counts it as not
+    # surviving past h (the study's classifiers and Brier scores); "drop" leaves it out.
+    censored_before_horizon: str = "churn"
     # A fixed cap for Cox and forest risks instead of the scored batch's quantile.
     fixed_hazard_cap: float | None = None
     # Accounts above this count are never broadcast; joins shuffle instead.

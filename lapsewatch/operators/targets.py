@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from lapsewatch.config import StudyConfig
 from lapsewatch.functions.columns import seeded_digest
+from lapsewatch.operators.metrics import survived_past
 from lapsewatch.operators.population import KEY, Population
 from lapsewatch.operators.ranking import positions
 
 
 def horizon_labels(labels: DataFrame, cfg: StudyConfig) -> DataFrame:
     """``y_h = 1`` when the account survived strictly past ``h`` days, whatever its flag."""
-    return labels.select(KEY, *[(F.col("DURATION_DAYS") > h).cast("int").alias(f"y_{h}") for h in cfg.horizons])
+    return labels.select(KEY, *[survived_past(h, cfg).cast("int").alias(f"y_{h}") for h in cfg.horizons])
 
 
 def aft_bounds(labels: DataFrame, cfg: StudyConfig) -> DataFrame:

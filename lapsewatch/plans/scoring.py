@@ -197,7 +197,7 @@ def blend_and_write(preds: DataFrame, labels: DataFrame, scoring_accounts: DataF
     blend = ensemble.blend_risk(ranked, found.risk_weights).join(labels, KEY).withColumnRenamed("blend_risk", "risk")
     c_index = metrics.concordance(blend, []).first().c_index
     surv = ensemble.blend_survival(ensemble.surv_wide(oof, cfg), found.prob_weights, cfg).join(labels, KEY)
-    sq = [F.pow((F.col("DURATION_DAYS") > h).cast("double") - F.col(f"p{h}"), 2) for h in cfg.horizons]
+    sq = [F.pow(metrics.survived_past(h, cfg) - F.col(f"p{h}"), 2) for h in cfg.horizons]
     ibs_row = surv.agg(*[F.avg(s).alias(f"b{h}") for s, h in zip(sq, cfg.horizons)]).first()
     ibs = sum(ibs_row[f"b{h}"] for h in cfg.horizons) / len(cfg.horizons) if ibs_row[0] is not None else None
     score = None

@@ -48,3 +48,27 @@ def test_fixed_hazard_cap(spark, sf01):
     merged = got.merge(preds, on=["ACCOUNT_ID", "split", "fold", "model"])
     assert len(merged) == len(preds) and (got.cap == 1.5).all()
     assert ((merged.clipped_risk - merged.risk.clip(lower=1e-8, upper=1.5)).abs() < 1e-12).all()
+
+
+def test_censored_before_horizon_dropped(spark, sf01):
+    from lapsewatch.plans import labels as lp
+
+    cfg = DEFAULT.with_(censored_before_horizon="drop")
+    got = lp.horizon_labels(spark, sf01, cfg).toPandas().set_index("ACCOUNT_ID")
+    labels = lp._labels(spark, sf01).toPandas().set_index("ACCOUNT_ID")
+    for h in DEFAULT.horizons:
+        dropped = (labels.EVENT_FLAG == 0) & (labels.DURATION_DAYS <= h)
+        assert got.loc[dropped[dropped].index, f"y_{h}"].isna().all()
+        kept = labels[~dropped]
+        assert (got.loc[kept.index, f"y_{h}"] == (kept.DURATION_DAYS > h).astype(int)).all()
+    brier = sp.brier_score(spark, sf01, cfg).toPandas()
+    expected = duck(sf01).sql(
+        reference_sql("base_population").split("SELECT * FROM (")[0]
+        + """SELECT p.model, h AS horizon, count(*) AS n,
+                    avg(power(CAST(l.DURATION_DAYS > h AS DOUBLE) - CASE h WHEN 30 THEN surv_30 WHEN 60 THEN surv_60 ELSE surv_90 END, 2)) AS brier
+             FROM model_predictions p JOIN labels l USING (ACCOUNT_ID) CROSS JOIN (VALUES (30), (60), (90)) AS hs(h)
+             WHERE p.split = 'oof' AND NOT (l.EVENT_FLAG = 0 AND l.DURATION_DAYS <= h)
+               AND (CASE h WHEN 30 THEN surv_30 WHEN 60 THEN surv_60 ELSE surv_90 END) IS NOT NULL
+             GROUP BY p.model, h"""
+    ).df()
+    assert_same(brier[["model", "horizon", "n", "brier"]], expected)
