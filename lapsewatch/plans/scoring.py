@@ -173,7 +173,7 @@ def search_weights(preds: DataFrame, labels: DataFrame, cfg: StudyConfig) -> Sea
     risk_c = ensemble.weight_candidates(spark, len(RISK_MODELS), cfg.risk_candidates, cfg.seed, "risk")
     prob_c = ensemble.weight_candidates(spark, len(ensemble.PROB_SLOTS), cfg.prob_candidates, cfg.seed, "prob")
     risk_scores = ensemble.search_risk_weights_grouped(ranked, labels, sample, risk_c).cache()
-    prob_scores = ensemble.search_prob_weights(ensemble.surv_wide(oof, cfg), labels, sample, prob_c, cfg).cache()
+    prob_scores = ensemble.search_prob_weights_grouped(ensemble.surv_wide(oof, cfg), labels, sample, prob_c, cfg).cache()
     risk_id, prob_id = ensemble.pick_best(risk_scores, prob_scores, cfg)
     rw = [float(x) for x in risk_c.where(F.col("candidate") == risk_id).first().weights]
     pw = [float(x) for x in prob_c.where(F.col("candidate") == prob_id).first().weights]
