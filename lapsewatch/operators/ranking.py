@@ -66,8 +66,13 @@ def positions(
         keyed = checkpointed(keyed)
     rows = []
     if qs:
-        stats = keyed.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_rk", qs, 10000).alias("_cuts"))
-        rows = stats.where(F.col("_n") > split_rows).select(*groups, "_cuts").collect()
+        # Sizes first: at most rows / split_rows groups are large enough to cut, and
+        # only they get a quantile sketch.
+        large = keyed.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > split_rows).select(*groups).collect()
+        if large:
+            names = df.sparkSession.createDataFrame([tuple(r) for r in large], keyed.select(*groups).schema)
+            sketch = keyed.join(F.broadcast(names), list(groups), "left_semi").groupBy(*groups)
+            rows = sketch.agg(F.percentile_approx("_rk", qs, 10000).alias("_cuts")).select(*groups, "_cuts").collect()
     if rows:
         # At most b - 1 cut points per large group, sent back as a local table.
         schema = keyed.select(*groups).schema.add("_cuts", T.ArrayType(T.DoubleType()))
