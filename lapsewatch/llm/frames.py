@@ -46,3 +46,12 @@ def by_id(docs: DataFrame, ids: DataFrame, keep: bool, key: str = "doc_id", limi
 def held_out(key: Column, folds: int, fold: int) -> Column:
     """Whether a row belongs to the held-out part: CRC-32 of its id as text, modulo ``folds``."""
     return F.coalesce(F.crc32(key.cast("string")) % folds == fold, F.lit(False))
+
+
+def class_sample(rows: DataFrame, label: str, per_class: int) -> DataFrame:
+    """About ``per_class`` rows of every value of ``label`` (all, if fewer), picked by a hash of ``doc_id``."""
+    share = F.lit(None).cast("double")
+    for value, n in rows.where(F.col(label).isNotNull()).groupBy(label).count().collect():
+        share = F.when(F.col(label) == F.lit(value), F.lit(per_class / n)).otherwise(share)
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(label)), 11) / F.lit(float(1 << 53))
+    return rows.where(draw < share)
