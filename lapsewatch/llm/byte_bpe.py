@@ -140,13 +140,14 @@ def vocabulary(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def token_digests(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Per row of ``docs`` the number of tokens and digests of its ids and of the decoded bytes."""
+def token_table(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Per row of ``docs`` its ids, their number, and digests of the ids and of the decoded bytes."""
     ranks = load_ranks(docs.sparkSession, path or vocabulary())
     n_tokens = (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens")
-    return decode(encode(docs, ranks), ranks).select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    digests = [F.sha2(c, 256).alias(f"{c}_sha256") for c in ("ids", "decoded")]
+    return decode(encode(docs, ranks), ranks).select("doc_id", n_tokens, "ids", *digests)
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and round-trip digests of every document."""
-    return token_digests(table(spark, folder, "documents"))
+    return token_table(table(spark, folder, "documents")).drop("ids")

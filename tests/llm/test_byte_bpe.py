@@ -37,4 +37,4 @@ def test_repeated_rows_and_empty_table(spark, ranks):
     docs = spark.createDataFrame([(1, "some words " * 50)] * 3, "doc_id long, text string")
     rows = byte_bpe.encode(docs, ranks, 100, 20).collect()
     assert len(rows) == 3 and len({bytes(r.ids) for r in rows}) == 1
-    assert byte_bpe.token_digests(docs.limit(0)).count() == 0
+    assert byte_bpe.token_table(docs.limit(0)).count() == 0
