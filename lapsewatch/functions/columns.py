@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A transfer time is "YYYY-MM-DD", a space or "T", "HH:MM:SS", optionally a fraction.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
 def parse_event_time(text: Column) -> Column:
@@ -26,6 +26,16 @@ def parse_event_time(text: Column) -> Column:
     return F.when(shaped, F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz"))
 
 
+def start_of(day: dt.date) -> Column:
+    """00:00 of a day as a time without zone. A Python datetime would first pass through the machine's zone."""
+    return F.lit(day).cast("timestamp_ntz")
+
+
+def trimmed(text: Column) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
+
+
 def nan_to_null(c: Column) -> Column:
     """NaN becomes NULL so that counts and averages skip it like a missing value."""
     return F.when(~F.isnan(c), c)
@@ -43,9 +53,9 @@ def ratio_or_zero(num: Column, den: Column) -> Column:
 
 def whole_days_to(ts: Column, day: dt.date | Column) -> Column:
     """Whole days elapsed from ``ts`` to 00:00 of ``day``, rounded down, at least 0; NULL without a time."""
-    end = F.lit(dt.datetime.combine(day, dt.time())) if isinstance(day, dt.date) else day.cast("timestamp_ntz")
+    end = start_of(day) if isinstance(day, dt.date) else day.cast("timestamp_ntz")
     # greatest() skips NULL, so a missing time is kept NULL explicitly.
-    return F.when(ts.isNotNull(), F.greatest(F.timestamp_diff("DAY", ts, end.cast("timestamp_ntz")), F.lit(0))).cast("bigint")
+    return F.when(ts.isNotNull(), F.greatest(F.timestamp_diff("DAY", ts, end), F.lit(0))).cast("bigint")
 
 
 def slug(text: Column) -> Column:

@@ -124,13 +124,3 @@ def balance_days_view(state: DataFrame) -> DataFrame:
         "n_reports",
         F.coalesce(F.col("bal_min") != F.col("bal_max"), F.lit(False)).alias("conflicting"),
     )
-
-
-def balance_days_merged(balances: DataFrame) -> DataFrame:
-    """One row per account and day: mean of the day's non-null reports, report count, conflict flag."""
-    b = F.col("AVAILABLE_BALANCE")
-    return balances.groupBy(KEY, "DATE").agg(
-        F.avg(b).alias("AVAILABLE_BALANCE"),
-        F.count(F.lit(1)).alias("n_reports"),
-        F.coalesce(F.min(b) != F.max(b), F.lit(False)).alias("conflicting"),
-    )

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.config import StudyConfig
+from lapsewatch.functions.columns import start_of
 
 KEY = "ACCOUNT_ID"
 
@@ -81,19 +82,22 @@ class Population:
 
 def in_period(ts: Column, cfg: StudyConfig) -> Column:
     """``start <= ts < cutoff + 1 day`` on a parsed timestamp."""
-    start = dt.datetime.combine(cfg.period_start, dt.time())
-    end = dt.datetime.combine(cfg.period_end, dt.time())
-    return (ts >= F.lit(start)) & (ts < F.lit(end))
+    return (ts >= start_of(cfg.period_start)) & (ts < start_of(cfg.period_end))
 
 
-def period_text_filter(cfg: StudyConfig, col: str = "TRX_DATETIME") -> Column:
-    """A string-range predicate implied by the period test on parsed times.
+def text_between(first: dt.date, end: dt.date, col: str = "TRX_DATETIME") -> Column:
+    """A string-range predicate implied by ``first <= time < end`` on parsed times.
 
-    Any text that parses to a time in the period starts with a date in the period,
-    so it sorts between these bounds. Unlike the parsed test it reaches the Parquet
+    Any text that parses to such a time starts with its date, so it sorts between
+    these bounds. Unlike the parsed test it reaches the Parquet
     reader as a pushed filter and can skip row groups and files.
     """
-    return (F.col(col) >= F.lit(cfg.period_start.isoformat())) & (F.col(col) < F.lit(cfg.period_end.isoformat()))
+    return (F.col(col) >= F.lit(first.isoformat())) & (F.col(col) < F.lit(end.isoformat()))
+
+
+def period_text_filter(cfg: StudyConfig) -> Column:
+    """``text_between`` for the observation period."""
+    return text_between(cfg.period_start, cfg.period_end)
 
 
 def transaction_sides(transfers: DataFrame, cfg: StudyConfig) -> DataFrame:

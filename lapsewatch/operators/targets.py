@@ -59,8 +59,8 @@ def search_sample(labels: DataFrame, cfg: StudyConfig) -> DataFrame:
 def churn_labels(
     transfers: DataFrame,
     pop: Population,
-    cutoff: dt.date = dt.date(2024, 1, 31),
-    study_end: dt.date = dt.date(2024, 3, 31),
+    cutoff: dt.date,
+    study_end: dt.date,
     gap: int = 30,
 ) -> DataFrame:
     """Survival labels from activity: churn on the 30th silent day, else censored at the study end.

@@ -11,15 +11,14 @@ code-generated instead of collecting sets.
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.config import StudyConfig
-from lapsewatch.functions.columns import slug, whole_days_to
+from lapsewatch.functions.columns import slug, start_of, whole_days_to
 from lapsewatch.operators.population import KEY, Population
 
 SIDES = ("out", "in")
@@ -67,42 +66,67 @@ class TopType:
     slug: str
 
 
-def top_types_frame(sides: DataFrame, pop: Population, cfg: StudyConfig) -> DataFrame:
-    """The ``top_types`` most frequent non-null types per side, with unique column slugs.
+def type_totals(sides: DataFrame, pop: Population) -> DataFrame:
+    """Per population account, side and stored type: rows ``n``, counted amounts and their sum.
 
-    Ties go to the smaller type text. Two types with the same slug keep it for the
-    better rank; later ones get ``_2``, ``_3`` and so on.
+    Both the top types and the per-type features come from this table.
     """
-    per_account = pop.aggregate(sides.where(F.col("TRX_TYPE").isNotNull()), [KEY, "side", "TRX_TYPE"], [F.count(F.lit(1)).alias("n")])
-    counts = per_account.groupBy("side", "TRX_TYPE").agg(F.sum("n").cast("bigint").alias("n"))
-    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("side").orderBy(F.desc("n"), F.asc("TRX_TYPE"))))
-    top = ranked.where(F.col("rank") <= cfg.top_types).withColumn("base", slug(F.col("TRX_TYPE")))
-    nth = F.row_number().over(Window.partitionBy("side", "base").orderBy("rank"))
-    return top.select(
-        "side",
-        F.col("rank").cast("int").alias("rank"),
-        "TRX_TYPE",
-        "n",
-        F.when(nth == 1, F.col("base")).otherwise(F.concat_ws("_", F.col("base"), nth.cast("string"))).alias("slug"),
-    )
+    amt = F.col("TRX_AMT")
+    aggs = [F.count(F.lit(1)).alias("n"), F.count(amt).alias("type_count"), F.sum(amt).alias("type_sum")]
+    return pop.aggregate(sides.where(F.col("TRX_TYPE").isNotNull()), [KEY, "side", "TRX_TYPE"], aggs)
+
+
+def find_top_types(totals: DataFrame, cfg: StudyConfig) -> list[TopType]:
+    """The ``top_types`` most frequent types per side, each with a column name of its own.
+
+    Ties go to the smaller type text. A name taken by a better rank of the same side gets
+    ``_2``, ``_3`` and so on, whichever is free.
+    """
+    counts = totals.groupBy("side", "TRX_TYPE").agg(F.sum("n").cast("bigint").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("side").orderBy(F.desc("n"), F.asc("TRX_TYPE")))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= cfg.top_types).withColumn("slug", slug(F.col("TRX_TYPE")))
+    taken: set[tuple[str, str]] = set()
+    found = []
+    for r in top.orderBy("side", "rank").collect():
+        name, k = r.slug, 1
+        while (r.side, name) in taken:
+            k += 1
+            name = f"{r.slug}_{k}"
+        taken.add((r.side, name))
+        found.append(TopType(r.side, r.rank, r.TRX_TYPE, r.n, name))
+    return found
 
 
-def collect_top_types(frame: DataFrame) -> list[TopType]:
-    """The type vocabulary as a list (at most ``2 * top_types`` rows), to fix feature columns."""
+TOP_TYPES = "side string, rank int, TRX_TYPE string, n bigint, slug string"
+
+
+def top_types_frame(spark: SparkSession, top: list[TopType]) -> DataFrame:
+    return spark.createDataFrame([(t.side, t.rank, t.trx_type, t.n, t.slug) for t in top], TOP_TYPES)
+
+
+def top_types_from(frame: DataFrame) -> list[TopType]:
+    """A stored type list, at most ``2 * top_types`` rows."""
     return [TopType(r.side, r.rank, r.TRX_TYPE, r.n, r.slug) for r in frame.orderBy("side", "rank").collect()]
 
 
+def type_features(totals: DataFrame, pop: Population, top: list[TopType]) -> DataFrame:
+    """One row per population account with a count and a sum column per top type, 0 without rows."""
+    cols = []
+    for t in top:
+        on = (F.col("side") == t.side) & (F.col("TRX_TYPE") == F.lit(t.trx_type))
+        cols += [F.max(F.when(on, F.col(f"type_{s}"))).alias(f"{t.side}_{t.slug}_{s}") for s in ("count", "sum")]
+    return pop.left_join(totals.groupBy(KEY).agg(*cols)).fillna(0) if cols else pop.ids
+
+
 def transaction_block(
     sides: DataFrame,
     pop: Population,
     cfg: StudyConfig,
-    top: list[TopType] | None = None,
 ) -> DataFrame:
     """One row per population account with at least one in-period side row.
 
-    Columns (``p`` is out or in): totals, windows, last time, day bitmasks and,
-    when ``top`` is given, a count and sum per top type. Absent values are NULL
-    here; ``transaction_features`` fills and finishes them.
+    Columns (``p`` is out or in): totals, windows, last time and day bitmasks. Absent
+    values are NULL here; ``transaction_features`` fills and finishes them.
     """
     aggs: list[Column] = []
     ts, amt, side = F.col("TRX_DATETIME"), F.col("TRX_AMT"), F.col("side")
@@ -120,18 +144,12 @@ def transaction_block(
         for k in range(_n_words(cfg)):
             aggs.append(F.bit_or(F.when(on, _day_bits(F.col("TRX_DATE"), cfg, k))).alias(f"_{p}_days{k}"))
         for w in cfg.windows:
-            start = dt.datetime.combine(cfg.window_start(w), dt.time())
-            aw = F.when(on & (ts >= F.lit(start)), amt)
+            aw = F.when(on & (ts >= start_of(cfg.window_start(w))), amt)
             aggs += [F.count(aw).alias(f"{p}_txn_count_{w}d"), F.sum(aw).alias(f"{p}_amt_sum_{w}d"), F.avg(aw).alias(f"{p}_amt_mean_{w}d")]
-        for t in top or []:
-            if t.side != p:
-                continue
-            at = F.when(on & (F.col("TRX_TYPE") == F.lit(t.trx_type)), amt)
-            aggs += [F.count(at).alias(f"{p}_{t.slug}_count"), F.sum(at).alias(f"{p}_{t.slug}_sum")]
     return pop.aggregate(sides, [KEY], aggs)
 
 
-def transaction_features(block: DataFrame, pop: Population, cfg: StudyConfig, top: list[TopType] | None = None) -> DataFrame:
+def transaction_features(block: DataFrame, pop: Population, cfg: StudyConfig) -> DataFrame:
     """Every population account with finished transfer features; no rows give 0."""
     joined = pop.left_join(block)
     cols: list[Column] = [F.col(KEY)]
@@ -152,12 +170,6 @@ def transaction_features(block: DataFrame, pop: Population, cfg: StudyConfig, to
                 F.coalesce(F.col(f"{p}_amt_mean_{w}d"), zero_d).alias(f"{p}_amt_mean_{w}d"),
                 _active_days(p, cfg, max(first, 0)).alias(f"{p}_active_days_{w}d"),
             ]
-        for t in top or []:
-            if t.side == p:
-                cols += [
-                    F.coalesce(F.col(f"{p}_{t.slug}_count"), zero_l).alias(f"{p}_{t.slug}_count"),
-                    F.coalesce(F.col(f"{p}_{t.slug}_sum"), zero_d).alias(f"{p}_{t.slug}_sum"),
-                ]
     return joined.select(*cols)
 
 
@@ -168,20 +180,17 @@ def window_columns(cfg: StudyConfig) -> list[str]:
     return [f"{p}_{c}_{w}d" for p in SIDES for w in cfg.windows for c in ("txn_count", "amt_sum", "amt_mean", "active_days")]
 
 
-def type_pivot_long(features: DataFrame, top: list[TopType]) -> DataFrame:
-    """Long form of the per-type columns: one row per account, side and top type."""
-    entries = [
-        F.struct(F.lit(t.side).alias("side"), F.lit(t.slug).alias("slug"), F.col(f"{t.side}_{t.slug}_count").alias("type_count"), F.col(f"{t.side}_{t.slug}_sum").alias("type_sum"))
-        for t in top
-    ]
-    if not entries:
-        return features.select(KEY, F.lit(None).cast("string").alias("side"), F.lit(None).cast("string").alias("slug"), F.lit(0).cast("bigint").alias("type_count"), F.lit(0.0).alias("type_sum")).limit(0)
-    return features.select(KEY, F.inline(F.array(*entries)))
+def type_pivot_long(totals: DataFrame, pop: Population, top: list[TopType]) -> DataFrame:
+    """One row per population account, side and top type, 0 without rows."""
+    types = F.broadcast(top_types_frame(totals.sparkSession, top).select("side", "TRX_TYPE", "slug"))
+    # The grid has at most 2 * top_types rows per account.
+    grid = pop.ids.crossJoin(types)
+    found = grid.join(totals.drop("n"), [KEY, "side", "TRX_TYPE"], "left")
+    return found.select(KEY, "side", "slug", F.coalesce("type_count", F.lit(0)).alias("type_count"), F.coalesce("type_sum", F.lit(0.0)).alias("type_sum"))
 
 
-def type_shares_long(features: DataFrame, top: list[TopType]) -> DataFrame:
+def type_shares_long(pivot: DataFrame, features: DataFrame) -> DataFrame:
     """Each top type's share of the account's counted transfers on its side (0 when none)."""
-    pivot = type_pivot_long(features, top)
     totals = F.when(F.col("side") == "out", F.col("out_txn_count_total")).otherwise(F.col("in_txn_count_total"))
     joined = pivot.join(features.select(KEY, "out_txn_count_total", "in_txn_count_total"), KEY)
     return joined.select(KEY, "side", "slug", F.when(totals > 0, F.col("type_count") / totals).otherwise(F.lit(0.0)).alias("share"))
@@ -193,14 +202,12 @@ def intensity(sides: DataFrame, pop: Population) -> DataFrame:
     The median is Spark's exact ``percentile``, whose state holds one entry per
     distinct amount of the group (not per row) and is merged map-side first.
     """
-    agg = pop.aggregate(
-        sides,
-        [KEY, "side"],
-        [
-            F.percentile(F.col("TRX_AMT"), F.lit(0.5)).alias("amt_median"),
-            F.count("TRX_AMT").alias("n_amt"),
-            F.count_distinct("TRX_DATE").alias("n_days"),
-        ],
+    # Restricted first at any size: a biller outside the population may hold a tenth of all
+    # rows, and an exact median would gather its amounts in one task.
+    agg = pop.restrict(sides).groupBy(KEY, "side").agg(
+        F.percentile(F.col("TRX_AMT"), F.lit(0.5)).alias("amt_median"),
+        F.count("TRX_AMT").alias("n_amt"),
+        F.count_distinct("TRX_DATE").alias("n_days"),
     )
     grid = pop.ids.select(KEY, F.explode(F.array(*[F.lit(s) for s in SIDES])).alias("side"))
     out = grid.join(agg, [KEY, "side"], "left")

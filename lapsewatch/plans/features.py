@@ -17,28 +17,44 @@ from lapsewatch.operators import profile as prof
 from lapsewatch.operators import transactions as trx
 from lapsewatch.operators.population import KEY, base_population as _base_population, population_filter_counts
 from lapsewatch.operators.ranking import average_rank
+from lapsewatch.sources import stores
 from lapsewatch.sources import tables as src
 from lapsewatch.study import Study
 from lapsewatch.session import checkpointed
 
 
-def scan_transactions(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Transfers whose time parses, typed; the rest is in ``scan_transfers(...).quarantine``."""
-    return src.scan_transfers(src.Tables(spark, data_dir).transfers).kept
+def scan_transactions(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Transfers whose time parses, typed.
+
+    The others, with their raw text, and the numbers of rows read, kept and set aside are
+    written to ``out_dir`` (by default a new folder beside the checkpoints).
+    """
+    raw = src.Tables(spark, data_dir).transfers
+    scan = src.scan_transfers(raw)
+    stores.write_quarantine(scan.quarantine, src.transfer_scan_counts(raw), out_dir or stores.scratch_path(spark, "transfers"))
+    return scan.kept
 
 
 def scan_balances(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     return src.scan_balances(src.Tables(spark, data_dir).dayend_balance)
 
 
-def scan_kyc(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    return src.scan_kyc(src.Tables(spark, data_dir).kyc).kept
+def scan_kyc(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """One profile per id; ids with conflicting rows, and their number, are written to ``out_dir``."""
+    raw = src.Tables(spark, data_dir).kyc
+    scan = src.scan_kyc(raw)
+    stores.write_quarantine(scan.quarantine, src.conflicting_kyc_ids(raw), out_dir or stores.scratch_path(spark, "kyc"))
+    return scan.kept
 
 
-def scan_labels(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+def scan_labels(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """One valid label per account; invalid rows, and their number, are written to ``out_dir``."""
     raw = src.Tables(spark, data_dir).train_labels
     src.check_labels(raw)
-    return src.scan_labels(raw).kept
+    scan = src.scan_labels(raw)
+    counts = scan.quarantine.agg(F.count(F.lit(1)).alias("invalid_rows"))
+    stores.write_quarantine(scan.quarantine, counts, out_dir or stores.scratch_path(spark, "labels"))
+    return scan.kept
 
 
 def base_population(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -61,13 +77,11 @@ def tenure_days(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT)
     return prof.tenure(s.profiles, s.population, cfg)
 
 
-def one_hot_profile(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Long form; the wide indicator columns come from ``Study.one_hot_columns``."""
-    return Study(spark, data_dir, cfg).profile_long
-
-
-def profile_vocabulary(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    return prof.vocabulary_frame(Study(spark, data_dir, cfg).profile_long)
+def one_hot_profile(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Profile values in long form; the value vocabulary that names the wide columns is written to ``out_dir``."""
+    s = Study(spark, data_dir, cfg)
+    stores.write_vocabulary(prof.vocabulary_frame(s.profile_long), out_dir or stores.scratch_path(spark, "vocabulary"), stores.PROFILE_VALUES)
+    return s.profile_long
 
 
 def txn_totals(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -82,18 +96,21 @@ def txn_windows(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT)
     return Study(spark, data_dir, cfg).transaction_features().select(KEY, *trx.window_columns(cfg))
 
 
-def top_txn_types(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    return Study(spark, data_dir, cfg).top_types_frame
+def top_txn_types(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """The type list, as written to ``out_dir`` for later scoring runs."""
+    folder = out_dir or stores.scratch_path(spark, "vocabulary")
+    stores.write_vocabulary(trx.top_types_frame(spark, Study(spark, data_dir, cfg).top_types), folder, stores.TYPES)
+    return stores.read_vocabulary(spark, folder, stores.TYPES)
 
 
 def txn_type_pivot(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     s = Study(spark, data_dir, cfg)
-    return trx.type_pivot_long(s.transaction_features(with_types=True), s.top_types)
+    return trx.type_pivot_long(s.type_totals, s.population, s.top_types)
 
 
 def txn_type_shares(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     s = Study(spark, data_dir, cfg)
-    return trx.type_shares_long(s.transaction_features(with_types=True), s.top_types)
+    return trx.type_shares_long(trx.type_pivot_long(s.type_totals, s.population, s.top_types), s.transaction_features())
 
 
 def txn_intensity(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lapsewatch.config import CURVE_MODELS, DEFAULT, RISK_MODELS, StudyConfig
 from lapsewatch.operators import curves, ensemble, metrics
 from lapsewatch.operators.population import KEY
+from lapsewatch.session import checkpointed
 from lapsewatch.sources import stores
 from lapsewatch.sources import tables as src
 
@@ -81,15 +82,16 @@ def fold_average(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT)
     return ensemble.fold_average(test, cfg)
 
 
-def _scoring_average(spark: SparkSession, data_dir: str, cfg: StudyConfig) -> DataFrame:
-    t = src.Tables(spark, data_dir)
-    test = t.model_predictions.where(F.col("split") == "test").join(t.scoring_accounts, KEY, "left_semi")
-    return ensemble.fold_average(test, cfg)
-
+def final_scores(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Scores for every scoring account with the report weights.
 
-def final_scores(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Scores for every scoring account with the report weights."""
-    return ensemble.final_scores(_scoring_average(spark, data_dir, cfg), cfg.report_risk_weights, cfg.report_prob_weights, cfg)
+    Writes the score file and a run record to ``out_dir`` (by default a new folder beside
+    the checkpoints) and returns the scores as computed.
+    """
+    t = src.Tables(spark, data_dir)
+    weights = (cfg.report_risk_weights, cfg.report_prob_weights)
+    out = out_dir or stores.scratch_path(spark, "scores")
+    return write_scored(t.model_predictions, _labels(spark, data_dir), t.scoring_accounts, *weights, out, cfg)[0]
 
 
 def concordance_index(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -186,20 +188,20 @@ def search_weights(preds: DataFrame, labels: DataFrame, cfg: StudyConfig) -> Sea
     return SearchResult(risk_part.unionByName(prob_part), rw, pw)
 
 
-def blend_and_write(preds: DataFrame, labels: DataFrame, scoring_accounts: DataFrame, out_dir: str, cfg: StudyConfig):
-    """Weight search, final scores, score file and run record. Returns (scores, record)."""
+def write_scored(preds: DataFrame, labels: DataFrame, scoring_accounts: DataFrame, risk_weights, prob_weights, out_dir: str, cfg: StudyConfig):
+    """Final scores under given weights, their score file and the run record. Returns (scores, record)."""
     spark = preds.sparkSession
-    found = search_weights(preds, labels, cfg)
     test = preds.where(F.col("split") == "test").join(scoring_accounts, KEY, "left_semi")
-    scores = ensemble.final_scores(ensemble.fold_average(test, cfg), found.risk_weights, found.prob_weights, cfg)
+    scores = checkpointed(ensemble.final_scores(ensemble.fold_average(test, cfg), risk_weights, prob_weights, cfg))
     oof = preds.where(F.col("split") == "oof")
     ranked = ensemble.ranks_wide(ensemble.rank_normalize(oof))
-    blend = ensemble.blend_risk(ranked, found.risk_weights).join(labels, KEY).withColumnRenamed("blend_risk", "risk")
-    c_index = metrics.concordance(blend, []).first().c_index
-    surv = ensemble.blend_survival(ensemble.surv_wide(oof, cfg), found.prob_weights, cfg).join(labels, KEY)
+    blend = ensemble.blend_risk(ranked, risk_weights).join(labels, KEY).withColumnRenamed("blend_risk", "risk")
+    found = metrics.concordance(blend, []).first()
+    c_index = found.c_index if found else None
+    surv = ensemble.blend_survival(ensemble.surv_wide(oof, cfg), prob_weights, cfg).join(labels, KEY)
     sq = [F.pow(metrics.survived_past(h, cfg) - F.col(f"p{h}"), 2) for h in cfg.horizons]
-    ibs_row = surv.agg(*[F.avg(s).alias(f"b{h}") for s, h in zip(sq, cfg.horizons)]).first()
-    ibs = sum(ibs_row[f"b{h}"] for h in cfg.horizons) / len(cfg.horizons) if ibs_row[0] is not None else None
+    briers = list(surv.agg(*[F.avg(s) for s in sq]).first())
+    ibs = sum(briers) / len(briers) if None not in briers else None
     score = None
     if c_index is not None and ibs is not None:
         score = 40 * max(0.0, (c_index - 0.5) / 0.5) + 30 * max(0.0, (cfg.ibs_cap - ibs) / cfg.ibs_cap)
@@ -208,12 +210,19 @@ def blend_and_write(preds: DataFrame, labels: DataFrame, scoring_accounts: DataF
     record = {
         "risk_models": list(RISK_MODELS),
         "prob_models_per_horizon": ["cox", "rf", "aft", "h{h}"],
-        "risk_weights": found.risk_weights,
-        "prob_weights": found.prob_weights,
+        "risk_weights": list(risk_weights),
+        "prob_weights": list(prob_weights),
         "oof_c_index": c_index,
         "oof_ibs": ibs,
         "oof_score_estimate": score,
         "submission_path": scores_path,
     }
     stores.write_run_record(spark, record, f"{out_dir}/run_record")
-    return stores.read_scores_csv(spark, scores_path), record
+    return scores, record
+
+
+def blend_and_write(preds: DataFrame, labels: DataFrame, scoring_accounts: DataFrame, out_dir: str, cfg: StudyConfig):
+    """Weight search, final scores, score file and run record. Returns (scores as read back, record)."""
+    found = search_weights(preds, labels, cfg)
+    _, record = write_scored(preds, labels, scoring_accounts, found.risk_weights, found.prob_weights, out_dir, cfg)
+    return stores.read_scores_csv(preds.sparkSession, record["submission_path"]), record

@@ -35,9 +35,12 @@ def stream_account_activity(spark: SparkSession, data_dir: str, cfg: StudyConfig
 
 
 def stream_daily_flows(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    store, checkpoint = _fresh(spark, "daily_flows", act.DAILY_FLOWS, ["day", "TRX_TYPE"])
+    """Totals of every day, closed or still open; closed days are also written to a table of their own."""
+    key = ["day", "TRX_TYPE"]
+    store, checkpoint = _fresh(spark, "daily_flows", act.DAILY_FLOWS, key)
+    closed, _ = _fresh(spark, "closed_days", act.DAILY_FLOWS, key)
     stream = act.read_stream(spark, src.table_path(data_dir, "transfers"), "transfers")
-    act.run_upserts(act.daily_flows(stream), store, checkpoint)
+    act.run_daily_flows(stream, store, closed, checkpoint)
     return store.read()
 
 

@@ -26,6 +26,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Parts of a stored vocabulary.
+TYPES, PROFILE_VALUES = "transaction_types", "profile_values"
+
+
+def write_vocabulary(values: DataFrame, folder: str, part: str) -> None:
+    values.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{part}")
+
+
+def read_vocabulary(spark: SparkSession, folder: str, part: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{part}")
+
+
+def write_quarantine(rows: DataFrame, counts: DataFrame, folder: str) -> None:
+    """Rows that a reader set aside, and one row of counts that reports on the load."""
+    rows.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    counts.coalesce(1).write.mode("overwrite").json(f"{folder}/counts")
+
+
 def write_features(features: DataFrame, path: str) -> None:
     features.write.mode("overwrite").parquet(path)
 
@@ -78,10 +96,7 @@ def read_scores_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_run_record(spark: SparkSession, record: dict, path: str) -> DataFrame:
     """One JSON record: model names, chosen weights and out-of-fold metrics."""
-    df = spark.createDataFrame([record])
-    df.coalesce(1).write.mode("overwrite").json(path)
+    # Metrics are absent when no out-of-fold row is labelled; JSON text needs no type for them.
+    df = spark.createDataFrame([(json.dumps(record, sort_keys=True),)], "value string")
+    df.coalesce(1).write.mode("overwrite").text(path)
     return df
-
-
-def record_json(record: dict) -> str:
-    return json.dumps(record, sort_keys=True)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapsewatch.functions.columns import nan_to_null, parse_event_time
+from lapsewatch.functions.columns import nan_to_null, parse_event_time, trimmed
 
 S, D, I = T.StringType(), T.DoubleType(), T.IntegerType()
 
@@ -141,13 +141,13 @@ def scan_kyc(raw: DataFrame) -> Scan:
     grouped aggregation, min and max of the whole row per id, so a very common id
     is reduced map-side instead of being gathered in one task.
     """
-    trimmed = raw.select(F.trim(F.col("ACCOUNT_ID")).alias("ACCOUNT_ID"), *_PROFILE)
+    rows = raw.select(trimmed(F.col("ACCOUNT_ID")).alias("ACCOUNT_ID"), *_PROFILE)
     row = F.struct(*[F.col(c) for c in _PROFILE])
-    per_id = trimmed.groupBy("ACCOUNT_ID").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
+    per_id = rows.groupBy("ACCOUNT_ID").agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
     per_id = per_id.withColumn("conflicting", ~F.col("lo").eqNullSafe(F.col("hi")))
     kept = per_id.where(~F.col("conflicting")).select("ACCOUNT_ID", *[F.col(f"lo.{c}").alias(c) for c in _PROFILE])
     bad_ids = per_id.where(F.col("conflicting")).select("ACCOUNT_ID")
-    quarantine = trimmed.join(bad_ids, "ACCOUNT_ID", "left_semi")
+    quarantine = rows.join(bad_ids, "ACCOUNT_ID", "left_semi")
     return Scan(kept, quarantine)
 
 

@@ -5,10 +5,8 @@ and any aggregation state in a checkpoint folder, and upserts results into a
 ``KeyedTable``. The micro-batch id is the store's batch id, so a batch replayed
 after a stop is recognised and skipped: nothing is lost or counted twice.
 
-Late rows: running per-account totals keep state per account with no time
-bound, so a row counts however late it arrives. Daily flows keep a state per day
-and type until the watermark (the latest event time seen minus the allowed
-lateness) passes the end of the day.
+Late rows count however late they arrive: running per-account totals keep state per
+account with no time bound, and daily flows add each micro-batch to a stored table.
 """
 
 from __future__ import annotations
@@ -55,7 +53,7 @@ LATEST_BALANCE = T.StructType(
 )
 
 
-def read_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int = 1000) -> DataFrame:
     """Stream the files of ``path`` (a folder, or one file) under the table's declared schema, oldest first."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_trigger)
     if os.path.isfile(path):
@@ -88,22 +86,42 @@ def activity_totals(transfers: DataFrame) -> DataFrame:
     )
 
 
-def daily_flows(transfers: DataFrame, lateness: str = "11 days") -> DataFrame:
-    """Per calendar day and stored type: rows, rows with an amount, and their sum.
-
-    Days are one-day event-time windows; the watermark lets rows up to
-    ``lateness`` behind the latest event time still count and then drops the
-    day's state.
-    """
-    # Watermarks need an instant: read the naive time as UTC, so one-day windows
-    # (aligned to UTC midnight) are exactly the calendar days of the stored text.
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts"))
-    rows = _parsed(transfers).withColumn("event_time", F.timestamp_micros(micros)).withWatermark("event_time", lateness)
-    agg = rows.groupBy(F.window("event_time", "1 day"), "TRX_TYPE").agg(
+def daily_flows(transfers: DataFrame) -> DataFrame:
+    """Per calendar day and stored type of parsed rows (``_parsed``): rows, rows with an amount, and their sum."""
+    return transfers.groupBy(F.to_date("ts").alias("day"), "TRX_TYPE").agg(
         F.count(F.lit(1)).alias("n"), F.count("amt").alias("n_amount"), F.coalesce(F.sum("amt"), F.lit(0.0)).alias("amt_sum")
     )
-    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("window.start")) / 86_400_000_000).cast("int"))
-    return agg.select(day.alias("day"), "TRX_TYPE", "n", "n_amount", "amt_sum")
+
+
+def add_daily_flows(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Add a batch's counts and sums to the stored ones."""
+    return current.unionByName(batch).groupBy("day", "TRX_TYPE").agg(*[F.sum(c).alias(c) for c in ("n", "n_amount", "amt_sum")])
+
+
+def run_daily_flows(transfers: DataFrame, store: KeyedTable, closed: KeyedTable, checkpoint: str, lateness_days: int = 10, available_now: bool = True):
+    """Stream transfers into the running totals ``store`` and the table of ``closed`` days.
+
+    A day closes once a row more than ``lateness_days`` after it has arrived, and is then
+    written to ``closed``. Rows that arrive even later still count: they change the totals,
+    and the day's row in ``closed`` with them.
+    """
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        store.merge(daily_flows(batch), str(batch_id), add_daily_flows)
+        totals = store.read()
+        last = totals.agg(F.max("day")).first()[0]
+        if last:
+            over = totals.where(F.date_add("day", lateness_days) < F.lit(last))
+            written = closed.read().select(*[F.col(c).alias(f"_{c}") for c in totals.columns])
+            news = over.join(written, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in totals.columns], "left_anti")
+            closed.merge(news, str(batch_id), replace_by_key(closed.key))
+
+    writer = _parsed(transfers).writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
 
 
 def run_upserts(

@@ -19,11 +19,17 @@ from lapsewatch.operators import interactions as inter
 from lapsewatch.operators import profile as prof
 from lapsewatch.operators import transactions as trx
 from lapsewatch.operators.population import KEY, Population, period_text_filter, transaction_sides
+from lapsewatch.session import checkpointed
+from lapsewatch.sources import stores
 from lapsewatch.sources import tables as src
 
 
 class Study:
-    def __init__(self, spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT):
+    """``vocabulary`` names a folder written by ``store_vocabulary``: features then get the columns
+    of that earlier study, whatever types and profile values this data holds."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT, vocabulary: str | None = None):
+        self.vocabulary = vocabulary
         self.spark = spark
         self.data_dir = data_dir
         self.cfg = cfg
@@ -64,12 +70,15 @@ class Study:
 
     # Vocabularies ----------------------------------------------------------
     @cached_property
-    def top_types_frame(self) -> DataFrame:
-        return trx.top_types_frame(self.sides, self.population, self.cfg)
+    def type_totals(self) -> DataFrame:
+        """Written once: the top types and the per-type features both read it."""
+        return checkpointed(trx.type_totals(self.sides, self.population))
 
     @cached_property
     def top_types(self) -> list[trx.TopType]:
-        return trx.collect_top_types(self.top_types_frame)
+        if self.vocabulary:
+            return trx.top_types_from(stores.read_vocabulary(self.spark, self.vocabulary, stores.TYPES))
+        return trx.find_top_types(self.type_totals, self.cfg)
 
     @cached_property
     def profile_long(self) -> DataFrame:
@@ -77,13 +86,22 @@ class Study:
 
     @cached_property
     def one_hot_columns(self) -> list[prof.OneHotColumn]:
+        if self.vocabulary:
+            return prof.one_hot_columns(stores.read_vocabulary(self.spark, self.vocabulary, stores.PROFILE_VALUES))
         return prof.one_hot_columns(prof.vocabulary_frame(self.profile_long))
 
+    def store_vocabulary(self, folder: str) -> None:
+        """Write the type list and the profile values that name the feature columns."""
+        stores.write_vocabulary(trx.top_types_frame(self.spark, self.top_types), folder, stores.TYPES)
+        stores.write_vocabulary(prof.vocabulary_frame(self.profile_long), folder, stores.PROFILE_VALUES)
+
     # Feature blocks ----------------------------------------------------------
     def transaction_features(self, with_types: bool = False) -> DataFrame:
-        top = self.top_types if with_types else None
-        block = trx.transaction_block(self.sides, self.population, self.cfg, top)
-        return trx.transaction_features(block, self.population, self.cfg, top)
+        block = trx.transaction_block(self.sides, self.population, self.cfg)
+        features = trx.transaction_features(block, self.population, self.cfg)
+        if not with_types:
+            return features
+        return features.join(trx.type_features(self.type_totals, self.population, self.top_types), KEY)
 
     def balance_features(self) -> DataFrame:
         return bal.balance_features(bal.balance_block(self.balances, self.population, self.cfg), self.population, self.cfg)

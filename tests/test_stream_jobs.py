@@ -9,8 +9,8 @@ import pytest
 
 from lapsewatch.plans import streams
 from lapsewatch.plans.reference_sql import reference_sql
-from lapsewatch.sources.keyed_store import KeyedTable
-from lapsewatch.sources.tables import TRANSFERS_RAW
+from lapsewatch.sources.keyed_store import KeyedTable, replace_by_key
+from lapsewatch.sources.tables import BALANCES, TRANSFERS_RAW
 from lapsewatch.streaming import activity as act
 
 from frames import assert_same, duck
@@ -38,16 +38,27 @@ def _batch(i):
     ]
 
 
-def test_restart_counts_every_row_once(spark):
+@pytest.fixture
+def inbox(spark):
+    """A new folder, the folder in it that a stream reads, and a function that drops a file of rows there."""
     root = tempfile.mkdtemp(prefix="stream-test-")
     src = os.path.join(root, "in")
     os.makedirs(src)
 
-    def drop_file(i):
-        spark.createDataFrame(_batch(i), TRANSFERS_RAW).coalesce(1).write.parquet(os.path.join(root, f"tmp{i}"))
+    def drop(i, rows, schema):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(root, f"tmp{i}"))
         part = [f for f in os.listdir(os.path.join(root, f"tmp{i}")) if f.endswith(".parquet")][0]
         os.rename(os.path.join(root, f"tmp{i}", part), os.path.join(src, f"part-{i:03d}.parquet"))
 
+    return root, src, drop
+
+
+def test_restart_counts_every_row_once(spark, inbox):
+    root, src, drop = inbox
+
+    def drop_file(i):
+        drop(i, _batch(i), TRANSFERS_RAW)
+
     store = KeyedTable(spark, os.path.join(root, "table"), act.ACTIVITY, ["ACCOUNT_ID"])
     checkpoint = os.path.join(root, "checkpoint")
     for i in range(2):
@@ -69,3 +80,52 @@ def test_restart_counts_every_row_once(spark):
     assert "W3" not in got.index
     assert got.loc["W2", "last_time"] == pd.Timestamp("2024-03-04 00:00:00")
     assert len(rows) == 12
+
+
+def test_daily_flows_count_every_row_and_close_each_day(spark, inbox):
+    root, src, drop = inbox
+    key = ["day", "TRX_TYPE"]
+    store = KeyedTable(spark, f"{root}/flows", act.DAILY_FLOWS, key)
+    closed = KeyedTable(spark, f"{root}/closed", act.DAILY_FLOWS, key)
+
+    def run():
+        stream = act.read_stream(spark, src, "transfers", files_per_trigger=1)
+        act.run_daily_flows(stream, store, closed, f"{root}/checkpoint")
+        return [{str(r.day): (r.n, r.n_amount, r.amt_sum) for r in t.read().collect()} for t in (store, closed)]
+
+    # Made-up rows: one dated years ahead closes all earlier days, yet later rows of those days count.
+    row = lambda day, amount: ("W1", "W2", f"{day} 10:00:00", "P2P", amount)
+    drop(0, [row("2024-03-01", 1.0), row("2024-03-02", 2.0)], TRANSFERS_RAW)
+    totals, done = run()
+    assert totals == {"2024-03-01": (1, 1, 1.0), "2024-03-02": (1, 1, 2.0)} and done == {}
+    drop(1, [row("2030-01-01", 5.0)], TRANSFERS_RAW)
+    drop(2, [row("2024-03-02", float("nan")), row("2024-03-05", 3.0)], TRANSFERS_RAW)
+    totals, done = run()
+    assert totals == {"2024-03-01": (1, 1, 1.0), "2024-03-02": (2, 1, 2.0), "2024-03-05": (1, 1, 3.0), "2030-01-01": (1, 1, 5.0)}
+    assert done == {day: row for day, row in totals.items() if day < "2030"}
+
+
+def test_latest_balances_survive_a_restart(spark, inbox):
+    root, src, drop = inbox
+    store = KeyedTable(spark, f"{root}/latest", act.LATEST_BALANCE, ["ACCOUNT_ID"])
+    for i, rows in enumerate([[("W1", dt.date(2024, 3, 1), 5.0), ("W2", dt.date(2024, 3, 3), 1.0)], [("W1", dt.date(2024, 3, 2), 7.0), ("W2", dt.date(2024, 3, 2), 9.0)]]):
+        drop(i, rows, BALANCES)
+        act.run_latest_balances(act.read_stream(spark, src, "dayend_balance"), store, f"{root}/checkpoint")
+    assert {tuple(r) for r in act.latest_balance_view(store).collect()} == {("W1", dt.date(2024, 3, 2), 7.0), ("W2", dt.date(2024, 3, 3), 1.0)}
+
+
+def test_merge_rewrites_only_touched_buckets_and_drops_old_folders(spark, tmp_path):
+    schema = spark.createDataFrame([], "k string, v long").schema
+    store = KeyedTable(spark, str(tmp_path / "t"), schema, ["k"], buckets=8)
+    rule = replace_by_key(["k"])
+    assert store.merge(spark.createDataFrame([(f"k{i}", i) for i in range(50)], schema), "first", rule)
+    before = store._head()[1]
+    for turn in range(3):
+        assert store.merge(spark.createDataFrame([("k7", 100 + turn)], schema), f"turn {turn}", rule)
+    after = store._head()[1]
+    assert sum(before[b] != after[b] for b in before) == 1
+    assert {r.k: r.v for r in store.read().collect()} == {f"k{i}": 102 if i == 7 else i for i in range(50)}
+    # The current folder of the bucket and the one before it are left.
+    changed = next(b for b in before if before[b] != after[b])
+    assert len(list((tmp_path / "t").glob(f"v*/_bucket={changed}"))) == 2
+    assert store.merge(spark.createDataFrame([], schema), "empty", rule) and not store.merge(spark.createDataFrame([], schema), "empty", rule)
