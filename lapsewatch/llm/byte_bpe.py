@@ -66,6 +66,20 @@ def _encode(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(ids, pa.binary())], names=[*part.schema.names[:-1], "ids"])
 
 
+def _raw_bytes(ids: bytes, raw: list[bytes]) -> bytes:
+    return b"".join(map(raw.__getitem__, np.frombuffer(ids or b"", dtype="<u4").tolist()))
+
+
+def _decode(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Adds the bytes that the ids in the last column stand for."""
+    _, raw = _coder(ranks.value)
+    for batch in batches:
+        for i in range(0, len(batch), 500):
+            part = batch.slice(i, 500)
+            texts = [_raw_bytes(x, raw) for x in part.column(part.num_columns - 1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=[*part.schema.names, "decoded"])
+
+
 def _edges(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[pa.RecordBatch]:
     """Per chunk the boundaries in its first and last ``overlap`` characters, as places in the whole text."""
     for batch in batches:
@@ -76,22 +90,20 @@ def _edges(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_pydict({"row": pa.array(row, pa.int64()), "at": pa.array(at, pa.int32()), "head": pa.array(head, kind), "tail": pa.array(tail, kind)})
 
 
-def _join(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values("at")
-    return pd.DataFrame({"doc_id": rows["doc_id"].iloc[:1], "ids": [b"".join(rows["ids"])]})
-
-
-def encode(docs: DataFrame, ranks: Broadcast, chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
+def encode(docs: DataFrame, ranks: Broadcast, chunk: int = CHUNK, overlap: int = OVERLAP, decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of every row of ``docs``.
 
+    With ``decoded``, the result of ``decode`` is added in the same tasks.
+
     The ids are those of encoding the whole text at once, without special tokens. A null
     text has no ids; repeated rows give repeated results. A long text whose neighbouring
     chunks never agree, such as one endless word, is encoded in one piece.
     """
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    to_ids = lambda b: _encode(b, ranks)
-    short = docs.where(F.length("text") <= chunk).mapInArrow(to_ids, f"doc_id {kind}, ids binary")
+    result = f"doc_id {kind}, ids binary" + ", decoded binary" * decoded
+    finish = lambda b: _decode(_encode(b, ranks), ranks) if decoded else _encode(b, ranks)
+    short = docs.where(F.length("text") <= chunk).mapInArrow(finish, result)
 
     long = docs.where(F.length("text") > chunk).withColumn("row", F.monotonically_increasing_id())
     starts = F.sequence(F.lit(0), F.length("text") - 1 - overlap, F.lit(chunk))
@@ -116,17 +128,14 @@ def encode(docs: DataFrame, ranks: Broadcast, chunk: int = CHUNK, overlap: int =
     rest = pieces.where("whole").groupBy("row", "doc_id").agg(F.array_sort(F.collect_list(F.struct("at", "text"))).alias("parts"))
     rest = rest.select("row", "doc_id", F.lit(0).alias("at"), F.array_join("parts.text", "").alias("text"))
     pieces = pieces.where("NOT whole").drop("whole").unionByName(rest)
-    encoded = pieces.mapInArrow(to_ids, f"row bigint, doc_id {kind}, at int, ids binary")
-    return short.unionByName(encoded.groupBy("row").applyInPandas(_join, f"doc_id {kind}, ids binary"))
+    encoded = pieces.mapInArrow(lambda b: _encode(b, ranks), f"row bigint, doc_id {kind}, at int, ids binary")
 
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
+        ids = b"".join(rows.sort_values("at")["ids"])
+        out = {"doc_id": rows["doc_id"].iloc[:1], "ids": [ids]}
+        return pd.DataFrame(out | {"decoded": [_raw_bytes(ids, _coder(ranks.value)[1])]} if decoded else out)
 
-def _decode(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
-    _, raw = _coder(ranks.value)
-    for batch in batches:
-        for i in range(0, len(batch), 500):
-            part = batch.slice(i, 500)
-            texts = [b"".join(map(raw.__getitem__, np.frombuffer(x or b"", dtype="<u4").tolist())) for x in part.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=["doc_id", "ids", "decoded"])
+    return short.unionByName(encoded.groupBy("row").applyInPandas(join, result))
 
 
 def decode(encoded: DataFrame, ranks: Broadcast) -> DataFrame:
@@ -145,7 +154,7 @@ def token_table(docs: DataFrame, path: str | None = None) -> DataFrame:
     ranks = load_ranks(docs.sparkSession, path or vocabulary())
     n_tokens = (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens")
     digests = [F.sha2(c, 256).alias(f"{c}_sha256") for c in ("ids", "decoded")]
-    return decode(encode(docs, ranks), ranks).select("doc_id", n_tokens, "ids", *digests)
+    return encode(docs, ranks, decoded=True).select("doc_id", n_tokens, "ids", *digests)
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are taken in groups of about this many bytes, and scanned in blocks of about BLOCK.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 BLOCK = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15

@@ -1,5 +1,6 @@
 """Encoding equals encoding each whole text at once, and decoding gives the text back."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -38,3 +39,10 @@ def test_repeated_rows_and_empty_table(spark, ranks):
     rows = byte_bpe.encode(docs, ranks, 100, 20).collect()
     assert len(rows) == 3 and len({bytes(r.ids) for r in rows}) == 1
     assert byte_bpe.token_table(docs.limit(0)).count() == 0
+
+
+def test_digests_of_the_round_trip(spark):
+    texts = ["short text é", "long text " * 6000, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r.decoded_sha256 for r in byte_bpe.token_table(docs).collect()}
+    assert got == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in enumerate(texts)}
