@@ -75,8 +75,9 @@ def log_ratios(docs: DataFrame, good: DataFrame) -> np.ndarray:
     Target counts are smoothed towards the raw model, so n-grams that no good text
     happens to hold count as neutral when the target is small.
     """
-    marked = docs.join(F.broadcast(good.select("doc_id", F.lit(True).alias("good"))), "doc_id", "left")
-    rows = marked.select(F.col("text").cast("string"), F.coalesce("good", F.lit(False)).alias("good"))
+    known = good.select("doc_id").distinct().withColumn("good", F.lit(True))
+    marked = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(known), "doc_id", "left")
+    rows = marked.select("text", F.coalesce("good", F.lit(False)).alias("good"))
     counts = rows.mapInArrow(_count, "bucket bigint, raw bigint, target bigint").groupBy("bucket").agg(F.sum("raw"), F.sum("target"))
     raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for bucket, r, t in counts.collect():  # one row per bucket

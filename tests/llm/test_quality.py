@@ -23,7 +23,7 @@ def made_rows(n=600):
 
 def test_keeps_good_texts_and_rejects_bad_ones(spark):
     rows = made_rows()
-    docs = spark.createDataFrame([(i, t, True) for i, t, _ in rows], "doc_id long, text string, kept boolean")
+    docs = spark.createDataFrame([(i, t, True, "x") for i, t, _ in rows], "doc_id long, text string, kept boolean, good string")
     labels = spark.createDataFrame([(i, good) for i, _, good in rows if i % 3], "doc_id long, quality int")
     found = {r.doc_id: r.kept for r in quality.chosen(docs, labels).collect()}
     held = [(found[i], bool(good)) for i, _, good in rows if i % 3 == 0]
