@@ -12,7 +12,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.config import CURVE_MODELS, HAZARD_MODELS, StudyConfig
+from lapsewatch.config import HAZARD_MODELS, StudyConfig
 from lapsewatch.functions.columns import normal_cdf
 from lapsewatch.operators.population import KEY
 from lapsewatch.operators.ranking import exact_quantile
