@@ -177,6 +177,9 @@ def search_weights(preds: DataFrame, labels: DataFrame, cfg: StudyConfig) -> Sea
     risk_scores = ensemble.search_risk_weights_grouped(ranked, labels, sample, risk_c).cache()
     prob_scores = ensemble.search_prob_weights_grouped(ensemble.surv_wide(oof, cfg), labels, sample, prob_c, cfg).cache()
     risk_id, prob_id = ensemble.pick_best(risk_scores, prob_scores, cfg)
+    # Each winner's line also shows the composite score that the two reach together.
+    c_index, ibs = risk_scores.where(F.col("candidate") == risk_id).first().c_index, prob_scores.where(F.col("candidate") == prob_id).first().ibs
+    pair_score = F.when(F.col("chosen"), metrics.composite(F.lit(c_index).cast("double"), F.lit(ibs).cast("double"), cfg.ibs_cap)).alias("pair_score")
     rw = [float(x) for x in risk_c.where(F.col("candidate") == risk_id).first().weights]
     pw = [float(x) for x in prob_c.where(F.col("candidate") == prob_id).first().weights]
     risk_part = risk_scores.join(risk_c, "candidate").select(
@@ -185,7 +188,7 @@ def search_weights(preds: DataFrame, labels: DataFrame, cfg: StudyConfig) -> Sea
     prob_part = prob_scores.join(prob_c, "candidate").select(
         F.lit("prob").alias("kind"), "candidate", "weights", F.lit(None).cast("double").alias("c_index"), "ibs", (F.col("candidate") == prob_id).alias("chosen")
     )
-    return SearchResult(risk_part.unionByName(prob_part), rw, pw)
+    return SearchResult(risk_part.unionByName(prob_part).select("*", pair_score), rw, pw)
 
 
 def write_scored(preds: DataFrame, labels: DataFrame, scoring_accounts: DataFrame, risk_weights, prob_weights, out_dir: str, cfg: StudyConfig):

@@ -125,6 +125,7 @@ def test_search_picks_the_pair_that_a_nested_search_finds(spark, data_root):
     best = max(score(r, p) for r in risk for p in prob)
     winner = next((r, p) for r in risk for p in prob if score(r, p) >= best - 1e-9)
     assert winner == tuple(next(x for x in part if x.chosen) for part in (risk, prob))
+    assert [x.pair_score for x in winner] == pytest.approx([best, best])
 
 
 def test_search_without_comparable_pairs_takes_the_first_candidate(spark):
