@@ -1,7 +1,7 @@
 """Personal data in texts, found by anchor expansion.
 
 One Aho-Corasick pass over a text finds anchors: at-signs, plus signs, digits, URL
-schemes and cue words such as "iban" or "password". A small parser for each kind then
+schemes and cue words such as "iban" or "token". A small parser for each kind then
 expands an anchor to the boundaries of the item around it and validates it, so text
 without anchors costs one automaton step per character, whatever the patterns are.
 """
@@ -36,10 +36,11 @@ ANCHORS = {
     "account": "account",
     "acct": "account",
     "ssn": "account",
-    "password": "secret",
-    "passwd": "secret",
-    "api_key": "secret",
-    "secret": "secret",
+    **dict.fromkeys(("password", "passwd", "passphrase", "pwd", "secret", "token", "credential", "credentials"), "secret"),
+    **dict.fromkeys(("api_key", "api-key", "api key", "apikey", "access_key", "access key", "accesskey"), "secret"),
+    **dict.fromkeys(("private_key", "privatekey", "auth", "authorization"), "secret"),
+    "bearer": "bearer",
+    "-----begin ": "private_key",
     "akia": "access_key",
 }
 
@@ -50,7 +51,16 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 URL_REST = re.compile(r"""[^\s<>"'|\\^`{}]+""")
 ACCOUNT = re.compile(r"(?:\s*(?:number|no\.?|#))?\s*[:=#]?\s*([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}|[0-9](?:[\x20-]?[0-9]){5,33})(?![A-Za-z0-9])")
-SECRET = re.compile(r"""\s*[:=]\s*["']?([^\s"']{8,200})""")
+# The rest of a name such as secret_access_key or tokenValue, after its cue.
+NAME_REST = re.compile(r"(?i:[_-][a-z0-9]++|access|key|value)*+")
+# Between a name and its value: closing quotes and brackets, a sign, an opening quote, an authorization scheme.
+ASSIGNED = re.compile(r"""["'\]]*+\s*+[:=]=?>?\s*+["']?(?i:(?:bearer|basic|token)\s++)?""")
+SECRET = re.compile(r"""(?!-----BEGIN)[^\s"']{8,200}""")
+# Without a sign before it, a word after "bearer" is a token only if it holds a digit.
+BEARER = re.compile(r"""\s++(?=[^\s"'0-9]*+[0-9])""")
+PRIVATE_KEY = re.compile(r"-----BEGIN (?:[A-Z0-9]+ ){0,3}PRIVATE KEY(?: BLOCK)?-----")
+KEY_END = re.compile(r"-----END [A-Z0-9 ]++-----")
+KEY_LINES = re.compile(r"(?:(?:\s|\\n)++[A-Za-z0-9+/=]{16,}+)*+")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
 
 
@@ -114,10 +124,26 @@ def _account(text: str, end: int) -> Span | None:
     return found.span(1) if plain.isdigit() or iban(plain) else None
 
 
+def _secret(text: str, name_end: int, bearer: bool) -> Span | None:
+    """The value that follows a name, or the word "bearer", which ends at ``name_end``."""
+    gap = ASSIGNED.match(text, name_end) or (BEARER.match(text, name_end) if bearer else None)
+    value = SECRET.match(text, gap.end()) if gap else None
+    return value.span() if value else None
+
+
+def _private_key(text: str, start: int) -> Span | None:
+    """A private key from its header to its footer, or to its last whole line if it is cut off."""
+    header = PRIVATE_KEY.match(text, start)
+    if not header:
+        return None
+    footer = KEY_END.match(text, max(text.find("-----", header.end()), header.end()))
+    return start, (footer or KEY_LINES.match(text, header.end())).end()
+
+
 def find(text: str) -> dict[str, list[Span]]:
     """The spans of every kind in a text, in order and without overlap within a kind."""
     spans: dict[str, list[Span]] = {kind: [] for kind in KINDS}
-    free = dict.fromkeys((*KINDS, "dotted"), 0)  # where the next item of a kind may start
+    free = dict.fromkeys((*KINDS, "dotted", "name"), 0)  # where the next item of a kind may start
     # Lower-casing ASCII text as a whole is fast; elsewhere it could change the length.
     lowered = text.lower() if text.isascii() else text.translate(_ASCII_LOWER)
     for last, (length, kind) in _automaton().iter(lowered):
@@ -143,9 +169,14 @@ def find(text: str) -> dict[str, list[Span]]:
             span = _url(text, start, end)
         elif kind == "account":
             span = _account(text, end)
-        elif kind == "secret":
-            value = SECRET.match(text, end)
-            span = value.span(1) if value else None
+        elif kind in ("secret", "bearer"):
+            # Every cue within a name leads to the same value.
+            if end > free["name"]:
+                free["name"] = NAME_REST.match(text, end).end()
+                span = _secret(text, free["name"], kind == "bearer")
+            kind = "secret"
+        elif kind == "private_key":
+            span, kind = _private_key(text, start), "secret"
         elif kind == "access_key":
             key, kind = ACCESS_KEY.match(text, start), "secret"
             span = key.span() if key else None
