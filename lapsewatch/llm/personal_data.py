@@ -63,6 +63,31 @@ KEY_END = re.compile(r"-----END [A-Z0-9 ]++-----")
 KEY_LINES = re.compile(r"(?:(?:\s|\\n)++[A-Za-z0-9+/=]{16,}+)*+")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
 
+# Characters of an IBAN by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO",
+        16: "BE",
+        18: "DK FI FK FO GL NL SD",
+        19: "MK SI",
+        20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST",
+        26: "IS TR",
+        27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA",
+        30: "JO KW MU YE",
+        31: "MT SC",
+        32: "LC",
+        33: "RU",
+    }.items()
+    for country in countries.split()
+}
 
 _ASCII_LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -116,12 +141,26 @@ def _url(text: str, start: int, end: int) -> Span | None:
     return (start, stop) if stop > end else None
 
 
+def _iban_end(text: str) -> int | None:
+    """Where the IBAN ends that a run of capitals, digits and spaces starts with.
+
+    The words after it may be a bank code or another number. Readings of the country's
+    length come first, then longer ones.
+    """
+    readings = [(end, text[:end].replace(" ", "")) for end in (*(m.start() for m in re.finditer(" ", text)), len(text))]
+    readings.sort(key=lambda r: (len(r[1]) == IBAN_LENGTHS.get(r[1][:2]), r[0]), reverse=True)
+    return next((end for end, plain in readings if len(plain) >= 15 and iban(plain)), None)
+
+
 def _account(text: str, end: int) -> Span | None:
     found = ACCOUNT.match(text, end)
     if not found:
         return None
-    plain = re.sub("[ -]", "", found.group(1))
-    return found.span(1) if plain.isdigit() or iban(plain) else None
+    start, stop = found.span(1)
+    if text[start].isdigit():
+        return start, stop
+    length = _iban_end(found.group(1))
+    return (start, start + length) if length else None
 
 
 def _secret(text: str, name_end: int, bearer: bool) -> Span | None:
