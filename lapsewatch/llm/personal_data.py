@@ -55,7 +55,7 @@ ACCOUNT = re.compile(r"(?:\s*(?:number|no\.?|#))?\s*[:=#]?\s*([A-Z]{2}[0-9]{2}(?
 NAME_REST = re.compile(r"(?i:[_-][a-z0-9]++|access|key|value)*+")
 # Between a name and its value: closing quotes and brackets, a sign, an opening quote, an authorization scheme.
 ASSIGNED = re.compile(r"""["'\]]*+\s*+[:=]=?>?\s*+["']?(?i:(?:bearer|basic|token)\s++)?""")
-SECRET = re.compile(r"""(?!-----BEGIN)[^\s"']{8,200}""")
+SECRET = re.compile(r"""(?!-----BEGIN)[^\s"']{8,}""")
 # Without a sign before it, a word after "bearer" is a token only if it holds a digit.
 BEARER = re.compile(r"""\s++(?=[^\s"'0-9]*+[0-9])""")
 PRIVATE_KEY = re.compile(r"-----BEGIN (?:[A-Z0-9]+ ){0,3}PRIVATE KEY(?: BLOCK)?-----")
@@ -163,10 +163,13 @@ def _account(text: str, end: int) -> Span | None:
     return (start, start + length) if length else None
 
 
-def _secret(text: str, name_end: int, bearer: bool) -> Span | None:
-    """The value that follows a name, or the word "bearer", which ends at ``name_end``."""
+def _secret(text: str, name_end: int, bearer: bool, free_from: int) -> Span | None:
+    """The value that follows a name, or the word "bearer", which ends at ``name_end``.
+
+    It may not start before ``free_from``, so cues within a long value do not read it again.
+    """
     gap = ASSIGNED.match(text, name_end) or (BEARER.match(text, name_end) if bearer else None)
-    value = SECRET.match(text, gap.end()) if gap else None
+    value = SECRET.match(text, gap.end()) if gap and gap.end() >= free_from else None
     return value.span() if value else None
 
 
@@ -212,7 +215,7 @@ def find(text: str) -> dict[str, list[Span]]:
             # Every cue within a name leads to the same value.
             if end > free["name"]:
                 free["name"] = NAME_REST.match(text, end).end()
-                span = _secret(text, free["name"], kind == "bearer")
+                span = _secret(text, free["name"], kind == "bearer", free["secret"])
             kind = "secret"
         elif kind == "private_key":
             span, kind = _private_key(text, start), "secret"
