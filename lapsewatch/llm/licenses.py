@@ -1,11 +1,12 @@
 """License notices in texts: exact phrases, and an exact set-similarity join with notice templates.
 
-Every line of a text is a block, held as its set of words. A block matches a template
-when it contains at least a given share of the template's words. Words are ordered by
-how many documents hold them, rarest first. With n words of which k must be present, a
-matching block holds one of the first n - k + 1, so only blocks with such a rare word
-are joined, and only where block length and the rarest common word's position still
-allow k common words. No matching block is missed.
+A notice is a run of words, over any line breaks, that is not much longer than a template
+and contains at least a given share of the template's words. Texts are cut into
+overlapping blocks, so that every such run lies within one. Words are ordered by how many
+documents hold them, rarest first. With n words of which k must be present, a matching
+block holds one of the first n - k + 1, so only blocks with such a rare word are joined,
+and only where block length and the rarest common word's position still allow k common
+words. The runs of the remaining blocks are compared one by one. No notice is missed.
 """
 
 from __future__ import annotations
@@ -56,11 +57,11 @@ def word_frequencies(docs: DataFrame, vocabulary: list[str]) -> dict[str, int]:
     return {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}
 
 
-def notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, containment: float = 0.8) -> DataFrame:
-    """Every line that holds at least ``containment`` of a template's distinct words.
+def notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, containment: float = 0.8, spread: float = 1.5) -> DataFrame:
+    """The documents with a run of words that holds at least ``containment`` of a template's distinct words.
 
-    Returns ``doc_id``, ``line`` (from 0), ``label`` and ``containment``. Null and empty
-    texts have no line that matches.
+    A run has at most ``spread`` times as many words as the template. Returns ``doc_id``,
+    ``labels`` of the templates found and the best ``containment``, once per id.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     sets = {label: set(text.split()) for label, text in templates.items()}
@@ -68,22 +69,36 @@ def notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, containme
     ordered = {label: sorted(words, key=lambda w: (held.get(w, 0), w)) for label, words in sets.items()}
     need = {label: math.ceil(containment * len(words) - 1e-9) for label, words in ordered.items()}
     rare = {label: words[: len(words) - need[label] + 1] for label, words in ordered.items()}
+    length = {label: math.ceil(spread * len(text.split())) for label, text in templates.items()}
     rows = [
-        F.struct(F.lit(w).alias("word"), F.lit(i).alias("place"), F.lit(label).alias("label"), F.lit(need[label]).alias("need"), F.array(*map(F.lit, ordered[label])).alias("template"))
+        F.struct(
+            F.lit(w).alias("word"),
+            F.lit(i).alias("place"),
+            F.lit(label).alias("label"),
+            F.lit(need[label]).alias("need"),
+            F.lit(length[label]).alias("length"),
+            F.array(*map(F.lit, ordered[label])).alias("template"),
+        )
         for label, words in rare.items()
         for i, w in enumerate(words)
     ]
     index = docs.sparkSession.range(1).select(F.inline(F.array(*rows)))
     prefix = sorted(set().union(*rare.values()))
-    lines = docs.where(_contains(F.col("text"), prefix)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "block"))
-    blocks = lines.where(_contains(F.col("block"), prefix)).select("doc_id", "line", F.array_distinct(_words(_lower(F.col("block")))).alias("words"))
+    texts = docs.where(_contains(F.col("text"), prefix)).select("doc_id", _words(_lower(F.col("text"))).alias("words"))
+    # A run that starts in the first half of a block ends within the block.
+    half = max(length.values())
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(half))
+    blocks = texts.select("doc_id", F.explode(F.transform(starts, lambda i: F.slice("words", i, 2 * half))).alias("words"))
     # The index has one short row per rare template word.
     pairs = blocks.withColumn("word", F.explode(F.array_intersect("words", F.array(*map(F.lit, prefix))))).join(F.broadcast(index), "word")
-    common = F.array_intersect("template", "words")
     pairs = pairs.where((F.size("words") >= F.col("need")) & (F.size("template") - F.col("place") >= F.col("need")))
     # Of several rare words in common, only the first in the template's order reports the pair.
-    matches = pairs.withColumn("common", common).where((F.size("common") >= F.col("need")) & (F.get("common", F.lit(0)) == F.col("word")))
-    return matches.select("doc_id", "line", "label", (F.size("common") / F.size("template")).alias("containment"))
+    common = F.array_intersect("template", "words")
+    pairs = pairs.withColumn("common", common).where((F.size("common") >= F.col("need")) & (F.get("common", F.lit(0)) == F.col("word")))
+    runs = F.transform(F.sequence(F.lit(1), F.lit(half)), lambda i: F.array_intersect("template", F.slice("words", i, F.col("length"))))
+    best = F.array_max(F.transform(runs, F.size))
+    matches = pairs.select("doc_id", "label", "need", F.size("template").alias("size"), best.alias("best")).where(F.col("best") >= F.col("need"))
+    return matches.groupBy("doc_id").agg(F.collect_set("label").alias("labels"), F.max(F.col("best") / F.col("size")).alias("containment"))
 
 
 def _places(words: Column, phrase: str) -> Column:
@@ -110,8 +125,8 @@ def license_marks(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, **setti
     rows = rows.withColumn("found", F.coalesce(F.filter("found", lambda x: F.size(x["at"]) > 0), F.array().cast(rows.schema["found"].dataType)))
     at = F.flatten("found.at")
     base = F.col("found.label")
-    joined = notices(docs, **settings).groupBy("doc_id").agg(F.collect_set("label").alias("more"), F.max("containment").alias("containment"))
-    rows = rows.join(joined.withColumnRenamed("doc_id", "__id"), F.col("doc_id") == F.col("__id"), "left")
+    joined = notices(docs, **settings).withColumnsRenamed({"doc_id": "__id", "labels": "more"})
+    rows = rows.join(joined, F.col("doc_id") == F.col("__id"), "left")
     every = F.array_sort(F.array_distinct(F.concat(base, F.coalesce("more", F.array().cast("array<string>")))))
     return rows.select(
         "doc_id",

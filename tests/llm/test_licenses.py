@@ -22,10 +22,10 @@ def expected(text):
                 at.append(i)
                 base.add(label)
     best, more = 0.0, set()
-    for line in (text or "").split("\n"):
-        for label, template in licenses.TEMPLATES.items():
-            wanted = set(template.split())
-            common = len(wanted & set(words_of(line)))
+    for label, template in licenses.TEMPLATES.items():
+        wanted, length = set(template.split()), math.ceil(1.5 * len(template.split()))
+        for i in range(len(words)):
+            common = len(wanted & set(words[i : i + length]))
             if common >= math.ceil(0.8 * len(wanted) - 1e-9):
                 more.add(label)
                 best = max(best, common / len(wanted))
@@ -47,6 +47,20 @@ def test_matches_plain_loop(spark):
         assert got[i] == expected(t), (t or "")[:80]
 
 
+def labels_of(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["labels"] for r in licenses.license_marks(docs).orderBy("doc_id").collect()]
+
+
+def test_notices_over_line_breaks(spark):
+    texts = [
+        " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that",
+        "# Licensed under the Apache License,\n# Version 2.0",
+        "word " * 1000 + "Released\nunder\nthe\nMIT\nLicense" + " word" * 1000,
+    ]
+    assert labels_of(spark, texts) == ["bsd", "apache", "mit"]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert licenses.license_marks(docs).count() == 0
