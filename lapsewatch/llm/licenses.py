@@ -1,7 +1,7 @@
 """License notices in texts: exact phrases, and an exact set-similarity join with notice templates.
 
 A notice is a run of words, over any line breaks, that is not much longer than a template
-and contains at least a given share of the template's words. Texts are cut into
+and contains at least a given share of the template's words, the license's name among them. Texts are cut into
 overlapping blocks, so that every such run lies within one. Words are ordered by how many
 documents hold them, rarest first. With n words of which k must be present, a matching
 block holds one of the first n - k + 1, so only blocks with such a rare word are joined,
@@ -35,6 +35,9 @@ TEMPLATES = {
     "mpl": "this source code form is subject to the terms of the mozilla public license",
 }
 
+# Words that tell a template from notices of other licenses in the same wording.
+NAMES = {"apache": "apache", "cc-by-nc": "cc by nc", "gpl": "gnu", "mit": "mit", "mpl": "mozilla"}
+
 
 def _lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -57,11 +60,12 @@ def word_frequencies(docs: DataFrame, vocabulary: list[str]) -> dict[str, int]:
     return {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}
 
 
-def notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, containment: float = 0.8, spread: float = 1.5) -> DataFrame:
+def notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, containment: float = 0.8, spread: float = 1.5, names: Mapping[str, str] = NAMES) -> DataFrame:
     """The documents with a run of words that holds at least ``containment`` of a template's distinct words.
 
-    A run has at most ``spread`` times as many words as the template. Returns ``doc_id``,
-    ``labels`` of the templates found and the best ``containment``, once per id.
+    A run has at most ``spread`` times as many words as the template and holds all words
+    that ``names`` has for its label. Returns ``doc_id``, ``labels`` of the templates found
+    and the best ``containment``, once per id.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     sets = {label: set(text.split()) for label, text in templates.items()}
@@ -78,6 +82,7 @@ def notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, containme
             F.lit(need[label]).alias("need"),
             F.lit(length[label]).alias("length"),
             F.array(*map(F.lit, ordered[label])).alias("template"),
+            F.array(*map(F.lit, names.get(label, "").split())).cast("array<string>").alias("name"),
         )
         for label, words in rare.items()
         for i, w in enumerate(words)
@@ -96,7 +101,8 @@ def notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, containme
     common = F.array_intersect("template", "words")
     pairs = pairs.withColumn("common", common).where((F.size("common") >= F.col("need")) & (F.get("common", F.lit(0)) == F.col("word")))
     runs = F.transform(F.sequence(F.lit(1), F.lit(half)), lambda i: F.array_intersect("template", F.slice("words", i, F.col("length"))))
-    best = F.array_max(F.transform(runs, F.size))
+    named = F.filter(runs, lambda common: F.size(F.array_except("name", common)) == 0)
+    best = F.array_max(F.transform(named, F.size))
     matches = pairs.select("doc_id", "label", "need", F.size("template").alias("size"), best.alias("best")).where(F.col("best") >= F.col("need"))
     return matches.groupBy("doc_id").agg(F.collect_set("label").alias("labels"), F.max(F.col("best") / F.col("size")).alias("containment"))
 

@@ -25,8 +25,9 @@ def expected(text):
     for label, template in licenses.TEMPLATES.items():
         wanted, length = set(template.split()), math.ceil(1.5 * len(template.split()))
         for i in range(len(words)):
-            common = len(wanted & set(words[i : i + length]))
-            if common >= math.ceil(0.8 * len(wanted) - 1e-9):
+            run = set(words[i : i + length])
+            common = len(wanted & run)
+            if common >= math.ceil(0.8 * len(wanted) - 1e-9) and run.issuperset(licenses.NAMES.get(label, "").split()):
                 more.add(label)
                 best = max(best, common / len(wanted))
     score = 1.0 if at else best
@@ -61,6 +62,17 @@ def test_notices_over_line_breaks(spark):
     assert labels_of(spark, texts) == ["bsd", "apache", "mit"]
 
 
+def test_other_licenses_in_the_same_wording(spark):
+    texts = [
+        "Licensed under CC BY 4.0",
+        "Released under the Apache License",
+        "Licensed under the Educational Community License, Version 2.0",
+        "This source code form is subject to the terms of the Eclipse Public License",
+        "licensed under " + "word " * 100 + "the apache license " + "word " * 100 + "version 2 0",
+    ]
+    assert labels_of(spark, texts) == ["cc-by", "", "", "", ""]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert licenses.license_marks(docs).count() == 0
