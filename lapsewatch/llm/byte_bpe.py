@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.frames import stored, table
+from lapsewatch.llm.frames import mapped, stored, table
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,13 +37,23 @@ def load_ranks(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
+def _pairs(ranks: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+
+
+def _coder(ranks: bytes) -> tiktoken.Encoding:
+    """Built for every task, as it holds too much memory to stay in idle workers."""
+    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=_pairs(ranks), special_tokens={})
+
+
 @lru_cache(maxsize=1)
-def _coder(ranks: bytes) -> tuple[tiktoken.Encoding, list[bytes]]:
-    pairs = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+def _tokens(ranks: bytes) -> list[bytes]:
+    """The bytes of every id."""
+    pairs = _pairs(ranks)
     raw = [b""] * (max(pairs.values()) + 1)
     for token, i in pairs.items():
         raw[i] = token
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=pairs, special_tokens={}), raw
+    return raw
 
 
 def boundaries(text: str, start: int, end: int) -> list[int]:
@@ -58,7 +68,7 @@ def boundaries(text: str, start: int, end: int) -> list[int]:
 
 def _encode(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
     """Replaces the last column, a text, by its ids as little-endian unsigned 32-bit integers."""
-    coder, _ = _coder(ranks.value)
+    coder = _coder(ranks.value)
     for batch in batches:
         for i in range(0, len(batch), 500):
             part = batch.slice(i, 500)
@@ -72,7 +82,7 @@ def _raw_bytes(ids: bytes, raw: list[bytes]) -> bytes:
 
 def _decode(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
     """Adds the bytes that the ids in the last column stand for."""
-    _, raw = _coder(ranks.value)
+    raw = _tokens(ranks.value)
     for batch in batches:
         for i in range(0, len(batch), 500):
             part = batch.slice(i, 500)
@@ -103,7 +113,7 @@ def encode(docs: DataFrame, ranks: Broadcast, chunk: int = CHUNK, overlap: int =
     kind = docs.schema["doc_id"].dataType.simpleString()
     result = f"doc_id {kind}, ids binary" + ", decoded binary" * decoded
     finish = lambda b: _decode(_encode(b, ranks), ranks) if decoded else _encode(b, ranks)
-    short = docs.where(F.length("text") <= chunk).mapInArrow(finish, result)
+    short = mapped(docs.where(F.length("text") <= chunk), finish, result)
 
     long = docs.where(F.length("text") > chunk).withColumn("row", F.monotonically_increasing_id())
     starts = F.sequence(F.lit(0), F.length("text") - 1 - overlap, F.lit(chunk))
@@ -111,7 +121,7 @@ def encode(docs: DataFrame, ranks: Broadcast, chunk: int = CHUNK, overlap: int =
     text = F.substring("text", F.col("start") + 1, F.lit(chunk + overlap)).alias("text")
     chunks = stored(cut.select("row", "doc_id", "at", F.col("start").cast("bigint").alias("start"), text))
     chunks = chunks.repartition("row", "at")
-    edges = chunks.select("row", "at", "start", "text").mapInArrow(lambda b: _edges(b, overlap), "row bigint, at int, head array<bigint>, tail array<bigint>")
+    edges = mapped(chunks.select("row", "at", "start", "text"), lambda b: _edges(b, overlap), "row bigint, at int, head array<bigint>, tail array<bigint>")
     document = Window.partitionBy("row")
     in_order = document.orderBy("at")
     agreed = F.get(F.array_intersect("tail", F.lead("head").over(in_order)), F.lit(0))
@@ -128,12 +138,12 @@ def encode(docs: DataFrame, ranks: Broadcast, chunk: int = CHUNK, overlap: int =
     rest = pieces.where("whole").groupBy("row", "doc_id").agg(F.array_sort(F.collect_list(F.struct("at", "text"))).alias("parts"))
     rest = rest.select("row", "doc_id", F.lit(0).alias("at"), F.array_join("parts.text", "").alias("text"))
     pieces = pieces.where("NOT whole").drop("whole").unionByName(rest)
-    encoded = pieces.mapInArrow(lambda b: _encode(b, ranks), f"row bigint, doc_id {kind}, at int, ids binary")
+    encoded = mapped(pieces, lambda b: _encode(b, ranks), f"row bigint, doc_id {kind}, at int, ids binary")
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         ids = b"".join(rows.sort_values("at")["ids"])
         out = {"doc_id": rows["doc_id"].iloc[:1], "ids": [ids]}
-        return pd.DataFrame(out | {"decoded": [_raw_bytes(ids, _coder(ranks.value)[1])]} if decoded else out)
+        return pd.DataFrame(out | {"decoded": [_raw_bytes(ids, _tokens(ranks.value))]} if decoded else out)
 
     return short.unionByName(encoded.groupBy("row").applyInPandas(join, result))
 
@@ -141,7 +151,7 @@ def encode(docs: DataFrame, ranks: Broadcast, chunk: int = CHUNK, overlap: int =
 def decode(encoded: DataFrame, ranks: Broadcast) -> DataFrame:
     """Adds ``decoded``, the bytes that the ids of ``encode`` stand for."""
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(lambda b: _decode(b, ranks), f"doc_id {kind}, ids binary, decoded binary")
+    return mapped(encoded.select("doc_id", "ids"), lambda b: _decode(b, ranks), f"doc_id {kind}, ids binary, decoded binary")
 
 
 def vocabulary(folder: str | None = None) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.bytewords import LOWER, text_buffers
-from lapsewatch.llm.frames import by_id, stored, table
+from lapsewatch.llm.frames import mapped, stored, table, without
 
 
 def _normalised(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:
@@ -34,7 +34,7 @@ def normalised(docs: DataFrame, with_text: bool) -> DataFrame:
     """Per document its id, the SHA-256 of its text with A-Z lowered, and, if asked, that text."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, text_sha256 string" + ", normalised string" * with_text
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(lambda b: _normalised(b, with_text), schema)
+    return mapped(docs.select("doc_id", F.col("text").cast("string")), lambda b: _normalised(b, with_text), schema)
 
 
 def exact_duplicates(docs: DataFrame, salts: int = 32, digest_chars: int = 64) -> DataFrame:
@@ -67,8 +67,8 @@ def exact_duplicates(docs: DataFrame, salts: int = 32, digest_chars: int = 64) -
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay when of equal texts only the largest id is kept."""
-    return by_id(docs, exact_duplicates(docs).where("NOT kept").select("doc_id"), keep=False)
+    """The rows of ``docs`` that stay when each group of equal texts keeps one row, that with the largest id."""
+    return without(docs, lambda rows: exact_duplicates(rows).where("NOT kept"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

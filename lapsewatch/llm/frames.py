@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +35,28 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def mapped(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``df.mapInArrow(work, schema)`` for work on long texts, which needs much memory for a while.
+
+    Spark keeps its Python workers for later tasks. So each gives its free memory back to the
+    system at the end of a task; else every executor would carry the peaks of all its workers.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        release_memory()
+
+    return df.mapInArrow(run, schema)
+
+
+def release_memory() -> None:
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def by_id(docs: DataFrame, ids: DataFrame, keep: bool, key: str = "doc_id", limit: int = BROADCAST_IDS) -> DataFrame:
     """The rows of ``docs`` whose id is (``keep``) or is not in the one-column table ``ids``.
 
@@ -43,6 +69,22 @@ def by_id(docs: DataFrame, ids: DataFrame, keep: bool, key: str = "doc_id", limi
     return docs.join(ids, docs[key] == ids["__id"], "left_semi" if keep else "left_anti")
 
 
+def without(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` but for those that ``dropped(docs)`` lists by ``doc_id``.
+
+    Where ids repeat or are missing, the rows are numbered in the order of id and text, and
+    ``dropped`` gets ``doc_id`` (the number), ``text`` and ``own_id``. So a decision always falls
+    on one row, never on another with the same id.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return by_id(docs, dropped(docs).select("doc_id"), keep=False)
+    rows = docs.select(F.struct("*").alias("row")).orderBy("row.doc_id", "row.text")
+    rows = stored(rows.select("row", F.monotonically_increasing_id().alias("number")))
+    numbered = rows.select(F.col("number").alias("doc_id"), "row.text", F.col("row.doc_id").alias("own_id"))
+    left = by_id(rows, dropped(numbered).select("doc_id"), keep=False, key="number")
+    return left.select("row.*")
+
+
 def held_out(key: Column, folds: int, fold: int) -> Column:
     """Whether a row belongs to the held-out part: CRC-32 of its id as text, modulo ``folds``."""
     return F.coalesce(F.crc32(key.cast("string")) % folds == fold, F.lit(False))

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.bytewords import groups, mix, words
 from lapsewatch.llm.components import components
-from lapsewatch.llm.frames import by_id, stored, table
+from lapsewatch.llm.frames import by_id, mapped, stored, table, without
 
 SHINGLE = 5
 PLACES, CHUNKS, DISTANCE = 64, 16, 31
@@ -153,7 +153,7 @@ def _rare_groups(sets: DataFrame, labels: DataFrame) -> DataFrame:
 
     With n shingles, a similar text shares at least one of the n - ceil(0.75 n) + 1 rarest.
     """
-    singles = stored(sets.mapInArrow(_singles, "shingle bigint, id bigint, n bigint"))
+    singles = stored(mapped(sets, _singles, "shingle bigint, id bigint, n bigint"))
     held = singles.groupBy("shingle").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
     repeated = singles.join(held, "shingle")
     # Shingles that only one text holds come first in the order; the others follow by how many hold them.
@@ -181,22 +181,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Returns one row per input row: ``doc_id`` (an integer), ``n_shingles``, ``component_id``
     (the smallest id reachable) and ``kept`` (whether it is the row's own). A text of fewer
     than five words is one shingle; a null text or one without words is linked with nothing.
-    Rows that repeat an id and its text share their result.
+    Rows that repeat an id and its text share their result; an id must not name two texts.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = stored(rows.mapInArrow(_sketch, "doc_id bigint, n_shingles bigint, same binary, signature binary"))
+    sketches = stored(mapped(rows, _sketch, "doc_id bigint, n_shingles bigint, same binary, signature binary"))
     classes = stored(sketches.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature")).where("id IS NOT NULL"))
-    entries = classes.select("id", "signature").mapInArrow(_entries, "key bigint, id bigint")
+    entries = mapped(classes.select("id", "signature"), _entries, "key bigint, id bigint")
     leaders = entries.groupBy("key").agg(F.min(F.struct(F.xxhash64("id").alias("order"), "id")).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = stored(entries.join(leaders.select("key", F.col("leader.id").alias("leader")), "key"))
 
     one, two = (classes.select(F.col("id").alias(c), F.col("signature").alias(f"signature_{c}")) for c in "ab")
     pairs = shared.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-    near = pairs.join(one, "a").join(two, "b").select("a", "b", "signature_a", "signature_b").mapInArrow(_close, "a bigint, b bigint")
+    near = mapped(pairs.join(one, "a").join(two, "b").select("a", "b", "signature_a", "signature_b"), _close, "a bigint, b bigint")
     texts = by_id(rows, shared.select("id").distinct(), keep=True)
-    sets = stored(texts.mapInArrow(_shingle_rows, "id bigint, shingles binary"))
+    sets = stored(mapped(texts, _shingle_rows, "id bigint, shingles binary"))
     one, two = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"shingles_{c}")) for c in "ab")
-    links = stored(near.join(one, "a").join(two, "b").select("a", "b", "shingles_a", "shingles_b").mapInArrow(_confirm, "a bigint, b bigint"))
+    links = stored(mapped(near.join(one, "a").join(two, "b").select("a", "b", "shingles_a", "shingles_b"), _confirm, "a bigint, b bigint"))
 
     labels = components(links)
     labelled = shared.join(labels, "id", "left").select("key", "id", F.coalesce("label", "id").alias("label"))
@@ -212,8 +212,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay when each group of near duplicates keeps its smallest id."""
-    return by_id(docs, near_duplicates(docs).where("NOT kept").select("doc_id"), keep=False)
+    """The rows of ``docs`` that stay when each group of near duplicates keeps one row, that with the smallest id."""
+    return without(docs, lambda rows: near_duplicates(rows).where("NOT kept"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

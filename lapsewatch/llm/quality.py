@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.bytewords import Words, groups, mix, text_buffers, words
-from lapsewatch.llm.frames import by_id, class_sample, held_out, stored, table
+from lapsewatch.llm.frames import class_sample, held_out, mapped, stored, table, without
 from lapsewatch.operators.ranking import positions
 
 BUCKETS = 1 << 13
@@ -78,7 +78,7 @@ def log_ratios(docs: DataFrame, good: DataFrame) -> np.ndarray:
     known = good.select("doc_id").distinct().withColumn("good", F.lit(True))
     marked = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(known), "doc_id", "left")
     rows = marked.select("text", F.coalesce("good", F.lit(False)).alias("good"))
-    counts = rows.mapInArrow(_count, "bucket bigint, raw bigint, target bigint").groupBy("bucket").agg(F.sum("raw"), F.sum("target"))
+    counts = mapped(rows, _count, "bucket bigint, raw bigint, target bigint").groupBy("bucket").agg(F.sum("raw"), F.sum("target"))
     raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for bucket, r, t in counts.collect():  # one row per bucket
         raw[bucket], target[bucket] = r, t
@@ -105,7 +105,7 @@ def log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sent = docs.sparkSession.sparkContext.broadcast(ratios)
     rows = docs.select("doc_id", F.col("text").cast("string"))
-    return rows.mapInArrow(lambda b: _weigh(b, sent.value), f"doc_id {id_type}, log_weight double")
+    return mapped(rows, lambda b: _weigh(b, sent.value), f"doc_id {id_type}, log_weight double")
 
 
 def resample(weighted: DataFrame, k: int, seed: int = 3) -> DataFrame:
@@ -146,8 +146,15 @@ def separating_cut(good: np.ndarray, bad: np.ndarray) -> float:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the sampling draws."""
-    return by_id(docs, chosen(docs, labels).where("NOT kept").select("doc_id"), keep=False)
+    """The rows of ``docs`` that the sampling draws; rows that share an id share its label."""
+
+    def rejected(rows: DataFrame) -> DataFrame:
+        known = labels.select("doc_id", "quality")
+        if rows is not docs:
+            known = known.withColumnRenamed("doc_id", "own_id").join(rows.select("doc_id", "own_id"), "own_id").drop("own_id")
+        return chosen(rows, known).where("NOT kept")
+
+    return without(docs, rejected)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

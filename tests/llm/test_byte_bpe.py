@@ -1,10 +1,14 @@
 """Encoding equals encoding each whole text at once, and decoding gives the text back."""
 
+import base64
 import hashlib
+import os
 import random
+import re
 
 import numpy as np
 import pytest
+import tiktoken
 
 from lapsewatch.llm import byte_bpe
 
@@ -14,6 +18,15 @@ def ranks(spark):
     return byte_bpe.load_ranks(spark, byte_bpe.vocabulary())
 
 
+def plain_coder() -> tiktoken.Encoding:
+    """The vocabulary with the split pattern that its folder's README states."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "README.md"), encoding="utf-8") as f:
+        pattern = re.search(r'PATTERN = r"""(.*)"""', f.read())[1]
+    with open(byte_bpe.vocabulary(), "rb") as f:
+        pairs = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+    return tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=pairs, special_tokens={})
+
+
 def made_texts() -> list:
     rng = random.Random(3)
     parts = ["the", " word", "'s", "!'s", "  ", "\n", " \n\n", "é", "ü 12", "…", "\t", "don't", "<|endoftext|>", "日本", "🙂"]
@@ -25,7 +38,7 @@ def made_texts() -> list:
 def test_equals_whole_text_encoding(spark, ranks, chunk, overlap):
     texts = made_texts()
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, ids int")
-    coder, _ = byte_bpe._coder(ranks.value)
+    coder = plain_coder()
     rows = byte_bpe.decode(byte_bpe.encode(docs, ranks, chunk, overlap), ranks).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
     for r in rows:

@@ -41,3 +41,15 @@ def test_empty_table(spark, tmp_path):
     for _, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.stored(stage(spark, docs, str(tmp_path)))
     assert docs.count() == 0
+
+
+def test_repeated_ids_lose_no_text(spark, tmp_path):
+    """Without labels and with one source, all that may go are copies."""
+    texts = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(12)]
+    docs = [(i // 3, t, None, "s", 0) for i, t in enumerate(texts)]
+    spark.createDataFrame(docs + docs[:4], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        rows = corpus_pipeline.stored(stage(spark, rows, str(tmp_path)))
+    assert sorted(r.text for r in rows.collect()) == sorted(texts)

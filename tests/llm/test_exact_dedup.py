@@ -33,3 +33,8 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     rows = sorted((tuple(r)[:4] for r in exact_dedup.exact_duplicates(docs).collect()), key=str)
     assert rows == [(1, 1, 3, True), (1, 1, 3, True), (None, 1, 3, True), (None, None, 1, True)]
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_go_and_not_ids(spark):
+    docs = spark.createDataFrame([(1, "same text", "a"), (1, "only here", "b"), (2, "same text", "c"), (3, "x", "d"), (3, "x", "d"), (None, "x", "e")], "doc_id long, text string, row string")
+    assert sorted(tuple(r) for r in exact_dedup.without_exact_duplicates(docs).collect()) == [(1, "only here", "b"), (2, "same text", "c"), (3, "x", "d")]

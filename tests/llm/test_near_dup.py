@@ -63,3 +63,9 @@ def test_repeated_rows_and_empty_table(spark):
 def test_components_of_a_long_chain(spark):
     chain = spark.range(200).selectExpr("(id * 77) % 201 AS a", "((id + 1) * 77) % 201 AS b")
     assert {r.label for r in components(chain).collect()} == {0}
+
+
+def test_rows_go_and_not_ids(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (1, "only here"), (2, text + " end"), (2, text + " end"), (2, "also only here")], "doc_id long, text string")
+    assert sorted(tuple(r) for r in near_dup.without_near_duplicates(docs).collect()) == [(1, "only here"), (1, text), (2, "also only here")]

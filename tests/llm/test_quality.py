@@ -44,3 +44,11 @@ def test_odd_rows_and_missing_labels(spark):
     rows = quality.chosen(docs, labels).collect()
     assert len(rows) == 4 and all(r.kept for r in rows)
     assert quality.chosen(docs.limit(0), labels).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    rows = made_rows()
+    labels = spark.createDataFrame([(i, good) for i, _, good in rows], "doc_id long, quality int")
+    good, bad = (next(t for _, t, g in rows if g == x and len(t) > 150) for x in (1, 0))
+    docs = spark.createDataFrame([(i, t, "x") for i, t, _ in rows] + [(5000, good, "good"), (5000, bad, "bad")], "doc_id long, text string, own_id string")
+    assert [r.own_id for r in quality.good_documents(docs, labels).where("doc_id = 5000").collect()] == ["good"]
