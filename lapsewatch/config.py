@@ -46,6 +46,8 @@ class StudyConfig:
     censored_before_horizon: str = "churn"
     # A fixed cap for Cox and forest risks instead of the scored batch's quantile.
     fixed_hazard_cap: float | None = None
+    # Models see indicators of at most this many profile values, those that most accounts have.
+    model_indicators: int = 256
     # Accounts above this count are never broadcast; joins shuffle instead.
     broadcast_key_limit: int = 2_000_000
 

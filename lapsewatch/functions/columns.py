@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, whatever characters it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def parse_event_time(text: Column) -> Column:
     """Parse transfer time text to ``timestamp_ntz``; anything else becomes NULL.
 

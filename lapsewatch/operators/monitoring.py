@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lapsewatch.operators.metrics import concordance
 from lapsewatch.operators.population import KEY, Population
 from lapsewatch.operators.ranking import average_rank, positions
+from lapsewatch.session import checkpointed
 
 D, E = "DURATION_DAYS", "EVENT_FLAG"
 
@@ -103,6 +104,49 @@ def signal(values: DataFrame, labels: DataFrame) -> DataFrame:
     return values.select("feature").distinct().join(found, "feature", "left").select("feature", "c_index", F.abs(F.col("c_index") - 0.5).alias("strength"))
 
 
+def indicator_drift(table: DataFrame, indicators: DataFrame) -> DataFrame:
+    """``drift`` of the sparse indicators of ``table`` (profile, in_train, in_scoring), without a row per zero.
+
+    ``indicators`` has ``number`` and ``feature``. For values of 0 and 1 the distance is the
+    difference of the means.
+    """
+    groups = ["train", "scoring"]
+    sizes = table.agg(*[F.count_if(F.col(f"in_{g}")).alias(f"_n_{g}") for g in groups])
+    held = table.select(F.explode("profile").alias("number"), "in_train", "in_scoring").groupBy("number").agg(*[F.count_if(F.col(f"in_{g}")).alias(f"_{g}") for g in groups])
+    # The sizes are one row.
+    rows = indicators.join(held, "number", "left").crossJoin(F.broadcast(sizes))
+    means = rows.select("feature", *[F.try_divide(F.coalesce(f"_{g}", F.lit(0)), F.col(f"_n_{g}")).alias(f"mean_{g}") for g in groups])
+    return means.withColumn("ks", F.abs(F.col("mean_train") - F.col("mean_scoring")))
+
+
+def pair_leads(labels: DataFrame) -> DataFrame:
+    """Per duration and event flag: in how many comparable pairs such an account churns first, less those in which it is the other one.
+
+    ``pairs`` is the number of comparable pairs in which it churns first.
+    """
+    at = labels.groupBy(D).agg(F.count_if(F.col(E) == 1).alias("_churned"), F.count_if(F.col(E) == 0).alias("_censored"))
+    before = positions(at, [], F.col(D), [F.col(D)], out="_earlier", weight=F.col("_churned"))
+    before = positions(before, [], F.col(D), [F.col(D)], out="_sooner", weight=F.col("_churned") + F.col("_censored"))
+    everyone = labels.agg(F.count(F.lit(1)).alias("_all"))  # one row
+    later = F.col("_all") - F.col("_sooner") - F.col("_churned")
+    churned = F.struct(F.lit(1).alias(E), (later - F.col("_earlier")).alias("lead"), later.alias("pairs"))
+    censored = F.struct(F.lit(0).alias(E), (-F.col("_earlier") - F.col("_churned")).alias("lead"), F.lit(0).cast("bigint").alias("pairs"))
+    return before.crossJoin(F.broadcast(everyone)).select(D, F.inline(F.array(churned, censored)))
+
+
+def indicator_signal(table: DataFrame, indicators: DataFrame, labels: DataFrame) -> DataFrame:
+    """``signal`` of the sparse indicators of ``table`` (profile).
+
+    Pairs within an indicator's accounts cancel out in the sum of their leads, so what is left
+    are its concordant pairs less its discordant ones.
+    """
+    leads = checkpointed(labels.select(KEY, D, F.col(E).cast("int").alias(E)).join(pair_leads(labels), [D, E]))
+    held = table.select(KEY, F.explode("profile").alias("number")).join(leads, KEY).groupBy("number").agg(F.sum("lead").alias("_lead"))
+    rows = indicators.join(held, "number", "left").crossJoin(F.broadcast(leads.agg(F.sum("pairs").alias("_pairs"))))  # one row
+    c = F.when(F.col("_pairs") > 0, 0.5 + F.coalesce("_lead", F.lit(0)) / (2 * F.col("_pairs"))).alias("c_index")
+    return rows.select("feature", c).withColumn("strength", F.abs(F.col("c_index") - 0.5))
+
+
 SEVERITY = {"low": 0, "medium": 1, "urgent": 2}
 
 

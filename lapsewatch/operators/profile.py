@@ -1,14 +1,13 @@
-"""Customer profile features: tenure at the cutoff and one-hot profile categories."""
+"""Customer profile features: tenure at the cutoff and sparse indicators of profile values."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.config import StudyConfig
 from lapsewatch.operators.population import KEY, Population
+from lapsewatch.operators.ranking import positions
 
 CATEGORIES = ("ACCOUNT_TYPE", "GENDER", "REGION")
 MISSING = "missing"
@@ -28,41 +27,28 @@ def profile_long(profiles: DataFrame, pop: Population) -> DataFrame:
     return joined.select(KEY, F.inline(F.array(*entries)))
 
 
-@dataclass(frozen=True)
-class OneHotColumn:
-    attribute: str
-    value: str
-    name: str
-
-
-def vocabulary_frame(long: DataFrame) -> DataFrame:
-    """Sorted distinct values per category; store it so scoring builds the same columns."""
-    return long.select("attribute", "value").distinct().orderBy("attribute", "value")
+def numbered_values(long: DataFrame) -> DataFrame:
+    """The vocabulary: ``attribute``, ``value``, ``accounts`` and ``number``, counted from 0.
 
-
-def one_hot_columns(vocab: DataFrame) -> list[OneHotColumn]:
-    """Column names ``attribute_value``; names equal up to case get ``__2``, ``__3`` suffixes.
-
-    Spark resolves column names without regard to case, so ``REGION_Lakeside`` and
-    ``REGION_LAKESIDE`` need distinct names to stay separate columns.
+    The more accounts have a value, the smaller its number; ties follow attribute and value.
+    Store it, and scoring numbers the values as training did.
     """
-    seen: dict[str, int] = {}
-    out = []
-    for r in vocab.orderBy("attribute", "value").collect():
-        name = f"{r.attribute}_{r.value}"
-        k = seen.get(name.lower(), 0) + 1
-        seen[name.lower()] = k
-        out.append(OneHotColumn(r.attribute, r.value, name if k == 1 else f"{name}__{k}"))
-    return out
+    counts = long.groupBy("attribute", "value").agg(F.count(F.lit(1)).alias("accounts"))
+    return positions(counts, [], -F.col("accounts"), [F.desc("accounts"), F.asc("attribute"), F.asc("value")], out="number")
 
 
-def one_hot_wide(profiles: DataFrame, pop: Population, columns: list[OneHotColumn]) -> DataFrame:
-    """One row per population account with a 0/1 indicator per vocabulary entry.
+def profile_numbers(profiles: DataFrame, pop: Population, vocabulary: DataFrame) -> DataFrame:
+    """``profile`` per population account: the numbers of its values, as a sparse row of indicators.
 
-    Each indicator is a plain projection over the profile row, so no grouping or
-    pivot shuffle is needed.
+    Free text can hold any number of different values, so there is no column per value. A
+    value that the vocabulary lacks has no number.
     """
-    joined = pop.left_join(profiles.select(KEY, *CATEGORIES))
-    return joined.select(
-        KEY, *[(F.coalesce(F.col(c.attribute), F.lit(MISSING)) == F.lit(c.value)).cast("int").alias(c.name) for c in columns]
-    )
+    out = pop.left_join(profiles.select(KEY, *CATEGORIES))
+    known = vocabulary.select("attribute", "value", F.col("number").cast("int").alias("number"))
+    if known.limit(pop.broadcast_limit + 1).count() <= pop.broadcast_limit:
+        known = F.broadcast(known)
+    for c in CATEGORIES:
+        own = known.where(F.col("attribute") == c).select(F.col("value").alias(f"_{c}"), F.col("number").alias(f"_n_{c}"))
+        out = out.join(own, F.coalesce(F.col(c), F.lit(MISSING)) == F.col(f"_{c}"), "left")
+    numbers = F.array_sort(F.array_compact(F.array(*[F.col(f"_n_{c}") for c in CATEGORIES])))
+    return out.select(KEY, numbers.alias("profile"))

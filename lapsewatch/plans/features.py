@@ -78,9 +78,9 @@ def tenure_days(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT)
 
 
 def one_hot_profile(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
-    """Profile values in long form; the value vocabulary that names the wide columns is written to ``out_dir``."""
+    """Profile values in long form; the numbered vocabulary of the sparse indicators is written to ``out_dir``."""
     s = Study(spark, data_dir, cfg)
-    stores.write_vocabulary(prof.vocabulary_frame(s.profile_long), out_dir or stores.scratch_path(spark, "vocabulary"), stores.PROFILE_VALUES)
+    stores.write_vocabulary(s.profile_values, out_dir or stores.scratch_path(spark, "vocabulary"), stores.PROFILE_VALUES)
     return s.profile_long
 
 
@@ -168,7 +168,7 @@ def balance_trend(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT
 
 
 def feature_table(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """The model input: one finite numeric row per population account."""
+    """The model input: one finite numeric row per population account, with sparse profile indicators."""
     return Study(spark, data_dir, cfg).feature_table()
 
 
@@ -190,10 +190,10 @@ def quiet_accounts(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAUL
 
 
 def training_frame(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Valid labels joined to the feature table; ``n_features`` counts the joined feature columns."""
+    """Valid labels joined to the feature table; ``n_features`` counts the joined columns and profile indicators."""
     s = Study(spark, data_dir, cfg)
     features = s.feature_table()
-    n = len(features.columns) - 1
+    n = len(features.columns) - 2 + s.profile_values.count()
     return s.labels.join(features, KEY, "inner").select(KEY, "DURATION_DAYS", "EVENT_FLAG", F.lit(n).alias("n_features"))
 
 

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.config import DEFAULT, StudyConfig
+from lapsewatch.functions.columns import named
 from lapsewatch.operators import ensemble, monitoring, quality, reporting
-from lapsewatch.operators.population import KEY, all_sides, text_between
+from lapsewatch.operators.population import KEY, all_sides, base_population, text_between
 from lapsewatch.plans.scoring import final_scores
+from lapsewatch.session import checkpointed
 from lapsewatch.sources import tables as src
 from lapsewatch.study import Study
 
@@ -47,26 +49,32 @@ def activity_backtest(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEF
     return monitoring.activity_backtest(sides, s.population, BACKTEST_CUTOFFS)
 
 
-def _feature_values(s: Study) -> DataFrame:
-    """Every feature of every population account as a row: (account, feature, value)."""
-    table = s.feature_table()
-    shown = {c.name: f"{c.attribute}_{c.value}" for c in s.one_hot_columns}
-    entries = [F.struct(F.lit(shown.get(c, c)).alias("feature"), F.col(f"`{c}`").cast("double").alias("value")) for c in table.columns if c != KEY]
+def _feature_values(table: DataFrame) -> DataFrame:
+    """Every number of a feature table as a row: (account, feature, value)."""
+    entries = [F.struct(F.lit(c).alias("feature"), named(c).cast("double").alias("value")) for c in table.columns if c not in (KEY, "profile")]
     return table.select(KEY, F.inline(F.array(*entries)))
 
 
+def _indicators(s: Study) -> DataFrame:
+    """The vocabulary with each indicator's name as a feature."""
+    return s.profile_values.select("number", F.concat_ws("_", "attribute", "value").alias("feature"))
+
+
 def feature_drift(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Whether accounts to score still look like those the models were trained on."""
     s = Study(spark, data_dir, cfg)
-    member = lambda rows, name: rows.select(KEY).distinct().withColumn(name, F.lit(True))
-    values = _feature_values(s).join(member(s.tables.train_labels, "in_train"), KEY, "left").join(member(s.tables.scoring_accounts, "in_scoring"), KEY, "left")
-    return monitoring.drift(values.select("feature", "value", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("in_train", "in_scoring")]))
+    # The transfers behind the features are read once, not by every step below.
+    table = checkpointed(s.feature_table().join(base_population(s.tables.train_labels, s.tables.scoring_accounts), KEY))
+    groups = table.select(KEY, "in_train", "in_scoring")
+    values = _feature_values(table.drop("in_train", "in_scoring")).join(groups, KEY)
+    return monitoring.drift(values).unionByName(monitoring.indicator_drift(table, _indicators(s)))
 
 
 def feature_signal(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Which features matter by themselves: the concordance of each with time to churn."""
     s = Study(spark, data_dir, cfg)
-    return monitoring.signal(_feature_values(s), s.labels)
+    table = checkpointed(s.feature_table())
+    return monitoring.signal(_feature_values(table), s.labels).unionByName(monitoring.indicator_signal(table, _indicators(s), s.labels))
 
 
 def segment_changes(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:

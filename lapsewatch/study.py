@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.config import DEFAULT, StudyConfig
+from lapsewatch.functions.columns import finite_or_zero, named
 from lapsewatch.operators import balances as bal
 from lapsewatch.operators import interactions as inter
 from lapsewatch.operators import profile as prof
@@ -85,15 +86,21 @@ class Study:
         return prof.profile_long(self.profiles, self.population)
 
     @cached_property
-    def one_hot_columns(self) -> list[prof.OneHotColumn]:
+    def profile_values(self) -> DataFrame:
+        """The numbered values that ``profile`` of the feature table refers to."""
         if self.vocabulary:
-            return prof.one_hot_columns(stores.read_vocabulary(self.spark, self.vocabulary, stores.PROFILE_VALUES))
-        return prof.one_hot_columns(prof.vocabulary_frame(self.profile_long))
+            return stores.read_vocabulary(self.spark, self.vocabulary, stores.PROFILE_VALUES)
+        return checkpointed(prof.numbered_values(self.profile_long))
+
+    @cached_property
+    def indicators(self) -> int:
+        """How many profile indicators a model sees."""
+        return self.profile_values.limit(self.cfg.model_indicators).count()
 
     def store_vocabulary(self, folder: str) -> None:
         """Write the type list and the profile values that name the feature columns."""
         stores.write_vocabulary(trx.top_types_frame(self.spark, self.top_types), folder, stores.TYPES)
-        stores.write_vocabulary(prof.vocabulary_frame(self.profile_long), folder, stores.PROFILE_VALUES)
+        stores.write_vocabulary(self.profile_values, folder, stores.PROFILE_VALUES)
 
     # Feature blocks ----------------------------------------------------------
     def transaction_features(self, with_types: bool = False) -> DataFrame:
@@ -107,27 +114,25 @@ class Study:
         return bal.balance_features(bal.balance_block(self.balances, self.population, self.cfg), self.population, self.cfg)
 
     def feature_table(self, extended: bool = False) -> DataFrame:
-        """One finite numeric row per population account (see ``plans.features``)."""
+        """One finite numeric row per population account, with its profile values by number in ``profile``."""
         txn = self.transaction_features(with_types=True)
         balances = self.balance_features()
         if not extended:
             balances = balances.drop("bal_range_total", "bal_slope_total")
         tenure = prof.tenure(self.profiles, self.population, self.cfg)
-        onehot = prof.one_hot_wide(self.profiles, self.population, self.one_hot_columns)
-        joined = txn.join(balances, KEY, "left").join(tenure, KEY, "left").join(onehot, KEY, "left")
+        values = prof.profile_numbers(self.profiles, self.population, self.profile_values)
+        joined = txn.join(balances, KEY, "left").join(tenure, KEY, "left").join(values, KEY, "left")
         with_derived = inter.with_interactions(joined, self.cfg)
         return clean_numeric(with_derived)
 
 
 def clean_numeric(df: DataFrame, key: str = KEY) -> DataFrame:
     """Replace NULL, NaN and infinities by 0 in every numeric column except the key."""
-    from lapsewatch.functions.columns import finite_or_zero
-
     numeric = {"double", "float"}
     integral = {"bigint", "int", "smallint", "tinyint"}
     cols = []
     for name, kind in df.dtypes:
-        c = F.col(f"`{name}`")
+        c = named(name)
         if name == key:
             cols.append(c)
         elif kind in numeric:

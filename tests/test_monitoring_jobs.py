@@ -13,6 +13,7 @@ from lapsewatch.plans.reference_sql import reference_sql
 from lapsewatch.plans.scoring import final_scores
 from lapsewatch.sources import stores
 from lapsewatch.sources.tables import Tables, labels
+from lapsewatch.study import Study
 
 from frames import assert_same, duck
 
@@ -54,9 +55,13 @@ def test_drift_and_signal_equal_plain_loops(spark, data_root):
     train, scoring = (table.index.isin([r[0] for r in rows.select("ACCOUNT_ID").collect()]) for rows in (t.train_labels, t.scoring_accounts))
     drift = {r.feature: r for r in jobs.feature_drift(spark, folder).collect()}
     signal = {r.feature: r for r in jobs.feature_signal(spark, folder).collect()}
-    assert len(drift) == len(signal) == table.shape[1]
+    values = {f"{r.attribute}_{r.value}": r.number for r in Study(spark, folder).profile_values.collect()}
+    for name, number in values.items():
+        table[name] = [float(number in held) for held in table["profile"]]
+    table = table.drop(columns="profile")
+    assert drift.keys() == signal.keys() == set(table.columns)
     known = [(r[0], r[1], r[2]) for r in labels(t.train_labels).collect()]
-    for name in ("out_txn_count_total", "bal_mean_30d", "tenure_days", "days_since_last_any_txn"):
+    for name in ("out_txn_count_total", "bal_mean_30d", "tenure_days", "days_since_last_any_txn", *values):
         x = table[name].astype(float).round(6)
         ks = max(abs((x[train] <= v).mean() - (x[scoring] <= v).mean()) for v in x)
         row = drift[name]

@@ -75,7 +75,9 @@ def test_scoring_keeps_the_columns_of_a_stored_vocabulary(spark, tmp_path):
     table = later.feature_table()
     assert table.columns == first.feature_table().columns
     row = table.where("ACCOUNT_ID = 'A'").first()
-    assert (row.out_bill_sum, row.out_p2p_sum, row.REGION_North) == (7.0, 0.0, 0)
+    values = {r.number: r.value for r in later.profile_values.collect()}
+    assert (row.out_bill_sum, row.out_p2p_sum) == (7.0, 0.0)
+    assert sorted(values[n] for n in row.profile) == ["F", "basic"]  # the new region has no number
 
 
 def test_readers_store_what_they_set_aside(spark, tmp_path):
