@@ -50,6 +50,11 @@ def _day_bits(date_col: Column, cfg: StudyConfig, word: int) -> Column:
     return F.when((idx >= 64 * word) & (idx < 64 * (word + 1)), F.call_function("shiftleft", F.lit(1).cast("bigint"), (idx - 64 * word).cast("int")))
 
 
+def day_masks(prefix: str, on: Column, date_col: Column, cfg: StudyConfig) -> list[Column]:
+    """Aggregates that mark every day of the period with a row where ``on`` holds."""
+    return [F.bit_or(F.when(on, _day_bits(date_col, cfg, k))).alias(f"_{prefix}_days{k}") for k in range(_n_words(cfg))]
+
+
 def _active_days(prefix: str, cfg: StudyConfig, first_day: int) -> Column:
     total = F.lit(0).cast("bigint")
     for k, mask in enumerate(_window_masks(cfg, first_day)):
@@ -141,8 +146,7 @@ def transaction_block(
             F.max(a).alias(f"{p}_amt_max_total"),
             F.max(F.when(on, ts)).alias(f"_{p}_last_time"),
         ]
-        for k in range(_n_words(cfg)):
-            aggs.append(F.bit_or(F.when(on, _day_bits(F.col("TRX_DATE"), cfg, k))).alias(f"_{p}_days{k}"))
+        aggs += day_masks(p, on, F.col("TRX_DATE"), cfg)
         for w in cfg.windows:
             aw = F.when(on & (ts >= start_of(cfg.window_start(w))), amt)
             aggs += [F.count(aw).alias(f"{p}_txn_count_{w}d"), F.sum(aw).alias(f"{p}_amt_sum_{w}d"), F.avg(aw).alias(f"{p}_amt_mean_{w}d")]

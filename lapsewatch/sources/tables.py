@@ -36,8 +36,12 @@ PREDICTIONS = _schema(
 SCORES = _schema(("ACCOUNT_ID", S), ("RISK_SCORE", D), ("SURV_PROB_30D", D), ("SURV_PROB_60D", D), ("SURV_PROB_90D", D))
 OFFERS = _schema(("TRX_TYPE", S), ("OFFER_CODE", S), ("OFFER_NAME", S), ("PRIORITY", I))
 
+# Transfers that come in after the first load, with the time of their delivery.
+DELIVERIES = T.StructType([*TRANSFERS_RAW.fields, T.StructField("DELIVERED_AT", T.TimestampNTZType(), True)])
+
 SCHEMAS: dict[str, T.StructType] = {
     "transfers": TRANSFERS_RAW,
+    "transfer_deliveries": DELIVERIES,
     "dayend_balance": BALANCES,
     "kyc": KYC,
     "train_labels": LABELS,

@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 from lapsewatch.functions.columns import nan_to_null, parse_event_time, whole_days_to
 from lapsewatch.operators.population import KEY
 from lapsewatch.sources.keyed_store import KeyedTable, replace_by_key
-from lapsewatch.sources.tables import SCHEMAS
+from lapsewatch.sources.tables import SCHEMAS, scan_transfers
+from lapsewatch.sources.tile_store import TileStore
 
 ACTIVITY = T.StructType(
     [
@@ -148,6 +149,23 @@ def run_upserts(
     return query
 
 
+def run_tiles(transfers: DataFrame, store: TileStore, checkpoint: str, name: str, available_now: bool = True):
+    """Stream transfers into day tiles, one batch of tiles per micro-batch.
+
+    ``name`` tells the batches of this stream from those of others that feed the same store.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store.add(scan_transfers(batch).kept, f"{name}-{batch_id}")
+
+    writer = transfers.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    query = writer.start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
 def _latest_of(rows: DataFrame) -> DataFrame:
     """Per account, the latest date's sums; rows of one date add up."""
     per_day = rows.groupBy(KEY, "DATE").agg(F.sum("bal_sum").alias("bal_sum"), F.sum("n_values").alias("n_values"))

@@ -18,6 +18,7 @@ from lapsewatch.functions.columns import finite_or_zero, named
 from lapsewatch.operators import balances as bal
 from lapsewatch.operators import interactions as inter
 from lapsewatch.operators import profile as prof
+from lapsewatch.operators import tiles as day_tiles
 from lapsewatch.operators import transactions as trx
 from lapsewatch.operators.population import KEY, Population, period_text_filter, transaction_sides
 from lapsewatch.session import checkpointed
@@ -27,9 +28,11 @@ from lapsewatch.sources import tables as src
 
 class Study:
     """``vocabulary`` names a folder written by ``store_vocabulary``: features then get the columns
-    of that earlier study, whatever types and profile values this data holds."""
+    of that earlier study, whatever types and profile values this data holds. With ``tiles`` (see
+    ``operators.tiles``), transfer features are combined from them instead of the raw transfers."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT, vocabulary: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT, vocabulary: str | None = None, tiles: DataFrame | None = None):
+        self.tiles = tiles
         self.vocabulary = vocabulary
         self.spark = spark
         self.data_dir = data_dir
@@ -73,6 +76,8 @@ class Study:
     @cached_property
     def type_totals(self) -> DataFrame:
         """Written once: the top types and the per-type features both read it."""
+        if self.tiles is not None:
+            return checkpointed(day_tiles.type_totals(self.tiles, self.population, self.cfg))
         return checkpointed(trx.type_totals(self.sides, self.population))
 
     @cached_property
@@ -104,7 +109,10 @@ class Study:
 
     # Feature blocks ----------------------------------------------------------
     def transaction_features(self, with_types: bool = False) -> DataFrame:
-        block = trx.transaction_block(self.sides, self.population, self.cfg)
+        if self.tiles is not None:
+            block = day_tiles.transaction_block(self.tiles, self.population, self.cfg)
+        else:
+            block = trx.transaction_block(self.sides, self.population, self.cfg)
         features = trx.transaction_features(block, self.population, self.cfg)
         if not with_types:
             return features
