@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.config import CURVE_MODELS, DEFAULT, RISK_MODELS, StudyConfig
-from lapsewatch.operators import curves, ensemble, metrics
+from lapsewatch.operators import curves, ensemble, metrics, quality
 from lapsewatch.operators.population import KEY
 from lapsewatch.session import checkpointed
 from lapsewatch.sources import stores
@@ -94,6 +94,18 @@ def final_scores(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT,
     return write_scored(t.model_predictions, _labels(spark, data_dir), t.scoring_accounts, *weights, out, cfg)[0]
 
 
+def submission_file(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT, path: str | None = None) -> DataFrame:
+    """The final scores as one CSV file to hand in, checked and read back."""
+    t = src.Tables(spark, data_dir)
+    test = t.model_predictions.where("split = 'test'").join(t.scoring_accounts, KEY, "left_semi")
+    scores = ensemble.final_scores(ensemble.fold_average(test, cfg), cfg.report_risk_weights, cfg.report_prob_weights, cfg)
+    path = path or stores.scratch_path(spark, "submission") + ".csv"
+    stores.write_score_file(scores, path)
+    written = stores.read_score_file(spark, path)
+    quality.assert_valid(quality.validate_scores(written, t.scoring_accounts))
+    return written
+
+
 def concordance_index(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     rows = _oof_labelled(spark, data_dir)
     return metrics.concordance(rows, ["model"]).select("model", "comparable", "concordant", "tied", "c_index")

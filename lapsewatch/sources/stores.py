@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.config import RISK_MODELS
-from lapsewatch.session import ensure_checkpoint_dir
+from lapsewatch.session import ensure_checkpoint_dir, file_system
 from lapsewatch.sources.tables import PREDICTIONS, SCORES
 
 SCORE_COLUMNS = [f.name for f in SCORES.fields]
@@ -94,6 +94,46 @@ def read_scores_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_score_file(scores: DataFrame, path: str) -> None:
+    """All scores as one CSV file named ``path``, which replaces an earlier one of that name.
+
+    Tasks write their records side by side; the parts are then copied one after the other
+    into the file, behind a single header, in a stream that holds no more than a buffer.
+    Ids are quoted, so they may hold any text.
+    """
+    spark = scores.sparkSession
+    quoted = F.concat(F.lit('"'), F.replace(F.col("ACCOUNT_ID"), F.lit('"'), F.lit('""')), F.lit('"'))
+    folder = scratch_path(spark, "score_parts")
+    fields = [F.coalesce(c, F.lit("")) for c in (quoted, *[F.col(c).cast("string") for c in SCORE_COLUMNS[1:]])]
+    scores.select(F.concat_ws(",", *fields).alias("value")).write.text(folder)
+    files, parts = file_system(spark, folder)
+    target_files, target = file_system(spark, path)
+    target_files.setWriteChecksum(False)  # else a local file system leaves a second file beside it
+    try:
+        out = target_files.create(target, True)
+        try:
+            out.write((",".join(SCORE_COLUMNS) + "\n").encode())
+            for part in sorted((s.getPath() for s in files.listStatus(parts)), key=str):
+                if part.getName().startswith("part-"):
+                    piece = files.open(part)
+                    try:
+                        spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(piece, out, 1 << 16, False)
+                    finally:
+                        piece.close()
+        finally:
+            out.close()
+    finally:
+        target_files.setWriteChecksum(True)
+    files.delete(parts, True)
+
+
+def read_score_file(spark: SparkSession, path: str) -> DataFrame:
+    """A file of ``write_score_file``, by its own header, with ids exactly as they were."""
+    reader = spark.read.options(header=True, multiLine=True, lineSep="\n", quote='"', escape='"', nullValue="\0", emptyValue="")
+    rows = reader.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
+    return rows.select(*[F.col(c).try_cast("double").alias(c) if c != "ACCOUNT_ID" else F.col(c) for c in rows.columns])
+
+
 def write_run_record(spark: SparkSession, record: dict, path: str) -> DataFrame:
     """One JSON record: model names, chosen weights and out-of-fold metrics."""
     # Metrics are absent when no out-of-fold row is labelled; JSON text needs no type for them.
