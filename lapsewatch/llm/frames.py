@@ -15,6 +15,7 @@ from lapsewatch.session import ensure_checkpoint_dir
 
 # Id lists up to this length (8 bytes each) are sent to every executor; longer ones are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+BATCH_LIMIT, BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,7 +41,11 @@ def mapped(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa
 
     Spark keeps its Python workers for later tasks. So each gives its free memory back to the
     system at the end of a task; else every executor would carry the peaks of all its workers.
+    For the same reason texts go to them in batches of ``BATCH`` bytes, unless the session has a
+    limit of its own.
     """
+    if df.sparkSession.conf.get(BATCH_LIMIT, None) is None:
+        df.sparkSession.conf.set(BATCH_LIMIT, BATCH)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(batches)

@@ -64,13 +64,14 @@ def notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, containme
     """The documents with a run of words that holds at least ``containment`` of a template's distinct words.
 
     A run has at most ``spread`` times as many words as the template and holds all words
-    that ``names`` has for its label. Returns ``doc_id``, ``labels`` of the templates found
-    and the best ``containment``, once per id.
+    that ``names`` has for its label. Returns ``doc_id``, ``text_key`` (a hash of the text),
+    ``labels`` of the templates found and the best ``containment``, once per id and text.
     """
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    docs = docs.select("doc_id", F.col("text").cast("string").alias("text")).withColumn("text_key", F.xxhash64("text"))
     sets = {label: set(text.split()) for label, text in templates.items()}
     held = word_frequencies(docs, sorted(set().union(*sets.values())))
-    ordered = {label: sorted(words, key=lambda w: (held.get(w, 0), w)) for label, words in sets.items()}
+    rarest_first = sorted(set().union(*sets.values()), key=lambda w: (held.get(w, 0), w))
+    ordered = {label: [w for w in rarest_first if w in words] for label, words in sets.items()}
     need = {label: math.ceil(containment * len(words) - 1e-9) for label, words in ordered.items()}
     rare = {label: words[: len(words) - need[label] + 1] for label, words in ordered.items()}
     length = {label: math.ceil(spread * len(text.split())) for label, text in templates.items()}
@@ -89,22 +90,25 @@ def notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, containme
     ]
     index = docs.sparkSession.range(1).select(F.inline(F.array(*rows)))
     prefix = sorted(set().union(*rare.values()))
-    texts = docs.where(_contains(F.col("text"), prefix)).select("doc_id", _words(_lower(F.col("text"))).alias("words"))
+    texts = docs.where(_contains(F.col("text"), prefix)).select("doc_id", "text_key", _words(_lower(F.col("text"))).alias("words"))
     # A run that starts in the first half of a block ends within the block.
     half = max(length.values())
     starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(half))
-    blocks = texts.select("doc_id", F.explode(F.transform(starts, lambda i: F.slice("words", i, 2 * half))).alias("words"))
+    blocks = texts.select("doc_id", "text_key", F.explode(F.transform(starts, lambda i: F.slice("words", i, 2 * half))).alias("words"))
     # The index has one short row per rare template word.
-    pairs = blocks.withColumn("word", F.explode(F.array_intersect("words", F.array(*map(F.lit, prefix))))).join(F.broadcast(index), "word")
-    pairs = pairs.where((F.size("words") >= F.col("need")) & (F.size("template") - F.col("place") >= F.col("need")))
+    blocks = blocks.withColumn("known", F.array_intersect(F.array(*map(F.lit, rarest_first)), "words"))
+    pairs = blocks.withColumn("word", F.explode(F.array_intersect("known", F.array(*map(F.lit, prefix))))).join(F.broadcast(index), "word")
+    # Words still to come, from the shared one on, in the block and in the template: both must be enough.
+    to_come = F.size("known") - F.array_position("known", F.col("word")) + 1
+    pairs = pairs.where((F.size("words") >= F.col("need")) & (F.least(to_come, F.size("template") - F.col("place")) >= F.col("need")))
     # Of several rare words in common, only the first in the template's order reports the pair.
     common = F.array_intersect("template", "words")
     pairs = pairs.withColumn("common", common).where((F.size("common") >= F.col("need")) & (F.get("common", F.lit(0)) == F.col("word")))
     runs = F.transform(F.sequence(F.lit(1), F.lit(half)), lambda i: F.array_intersect("template", F.slice("words", i, F.col("length"))))
     named = F.filter(runs, lambda common: F.size(F.array_except("name", common)) == 0)
     best = F.array_max(F.transform(named, F.size))
-    matches = pairs.select("doc_id", "label", "need", F.size("template").alias("size"), best.alias("best")).where(F.col("best") >= F.col("need"))
-    return matches.groupBy("doc_id").agg(F.collect_set("label").alias("labels"), F.max(F.col("best") / F.col("size")).alias("containment"))
+    matches = pairs.select("doc_id", "text_key", "label", "need", F.size("template").alias("size"), best.alias("best")).where(F.col("best") >= F.col("need"))
+    return matches.groupBy("doc_id", "text_key").agg(F.collect_set("label").alias("labels"), F.max(F.col("best") / F.col("size")).alias("containment"))
 
 
 def _places(words: Column, phrase: str) -> Column:
@@ -120,19 +124,19 @@ def license_marks(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, **setti
     ``n_words``, ``n_base`` (places of all phrases), ``first_word`` and ``last_word``
     (their smallest and largest start), ``base_labels``, ``labels`` and ``score``: 1 with a
     phrase, else the best containment of a matched template, else 0. A null text is
-    empty. Rows that repeat an id share the template labels found for it.
+    empty. Rows without an id, or with one that others have too, get the labels of their own text.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select("doc_id", _words(text).alias("words"), _contains(text, list(phrases.values())).alias("hit"))
+    rows = docs.select("doc_id", F.xxhash64(F.col("text").cast("string")).alias("own_key"), _words(text).alias("words"), _contains(text, list(phrases.values())).alias("hit"))
     lowered = F.transform("words", _lower)
-    rows = rows.select("doc_id", F.size("words").cast("bigint").alias("n_words"), F.when(F.col("hit"), lowered).alias("words"))
+    rows = rows.select("doc_id", "own_key", F.size("words").cast("bigint").alias("n_words"), F.when(F.col("hit"), lowered).alias("words"))
     found = [F.struct(F.lit(label).alias("label"), _places(F.col("words"), phrase).alias("at")) for label, phrase in sorted(phrases.items())]
-    rows = rows.select("doc_id", "n_words", F.when(F.col("words").isNotNull(), F.array(*found)).alias("found"))
+    rows = rows.select("doc_id", "own_key", "n_words", F.when(F.col("words").isNotNull(), F.array(*found)).alias("found"))
     rows = rows.withColumn("found", F.coalesce(F.filter("found", lambda x: F.size(x["at"]) > 0), F.array().cast(rows.schema["found"].dataType)))
     at = F.flatten("found.at")
     base = F.col("found.label")
     joined = notices(docs, **settings).withColumnsRenamed({"doc_id": "__id", "labels": "more"})
-    rows = rows.join(joined, F.col("doc_id") == F.col("__id"), "left")
+    rows = rows.join(joined, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("own_key") == F.col("text_key")), "left")
     every = F.array_sort(F.array_distinct(F.concat(base, F.coalesce("more", F.array().cast("array<string>")))))
     return rows.select(
         "doc_id",

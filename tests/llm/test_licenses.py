@@ -76,3 +76,11 @@ def test_other_licenses_in_the_same_wording(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert licenses.license_marks(docs).count() == 0
+
+
+def test_labels_belong_to_the_row_and_not_to_its_id(spark):
+    notice = licenses.TEMPLATES["mit"]
+    docs = spark.createDataFrame([(1, notice), (1, "plain text"), (None, notice), (None, "plain text"), (2, notice)], "doc_id long, text string")
+    found = licenses.license_marks(docs).collect()
+    assert len(found) == 5
+    assert sorted((str(r.doc_id), r.labels) for r in found) == [("1", ""), ("1", "mit"), ("2", "mit"), ("None", ""), ("None", "mit")]
