@@ -8,7 +8,7 @@ profile columns; each job below exposes one part of it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.config import StudyConfig, DEFAULT
@@ -29,9 +29,9 @@ def scan_transactions(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEF
     The others, with their raw text, and the numbers of rows read, kept and set aside are
     written to ``out_dir`` (by default a new folder beside the checkpoints).
     """
-    raw = src.Tables(spark, data_dir).transfers
-    scan = src.scan_transfers(raw)
-    stores.write_quarantine(scan.quarantine, src.transfer_scan_counts(raw), out_dir or stores.scratch_path(spark, "transfers"))
+    counts = Observation()
+    scan = src.scan_transfers(src.Tables(spark, data_dir).transfers, counts)
+    stores.write_quarantine(scan.quarantine, counts, out_dir or stores.scratch_path(spark, "transfers"))
     return scan.kept
 
 
@@ -52,8 +52,9 @@ def scan_labels(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT,
     raw = src.Tables(spark, data_dir).train_labels
     src.check_labels(raw)
     scan = src.scan_labels(raw)
-    counts = scan.quarantine.agg(F.count(F.lit(1)).alias("invalid_rows"))
-    stores.write_quarantine(scan.quarantine, counts, out_dir or stores.scratch_path(spark, "labels"))
+    counts = Observation()
+    invalid = scan.quarantine.observe(counts, F.count(F.lit(1)).alias("invalid_rows"))
+    stores.write_quarantine(invalid, counts, out_dir or stores.scratch_path(spark, "labels"))
     return scan.kept
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.config import RISK_MODELS
@@ -38,9 +38,14 @@ def read_vocabulary(spark: SparkSession, folder: str, part: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{part}")
 
 
-def write_quarantine(rows: DataFrame, counts: DataFrame, folder: str) -> None:
-    """Rows that a reader set aside, and one row of counts that reports on the load."""
+def write_quarantine(rows: DataFrame, counts: DataFrame | Observation, folder: str) -> None:
+    """Rows that a reader set aside, and one row of counts that reports on the load.
+
+    Counts can be observed while the rows are written.
+    """
     rows.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    if isinstance(counts, Observation):
+        counts = rows.sparkSession.createDataFrame([Row(**counts.get)])
     counts.coalesce(1).write.mode("overwrite").json(f"{folder}/counts")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,11 +92,12 @@ class Scan:
     quarantine: DataFrame
 
 
-def scan_transfers(raw: DataFrame) -> Scan:
+def scan_transfers(raw: DataFrame, counts: Observation | None = None) -> Scan:
     """Parse transfer times and amounts; rows whose time does not parse go to quarantine.
 
     Returned rows keep their ids and type exactly as stored; NaN amounts become NULL.
-    Returned plus quarantined rows always equal the input rows.
+    Returned plus quarantined rows always equal the input rows. ``counts`` gets the numbers of
+    rows read, kept and quarantined while the quarantine is written, without a pass of its own.
     """
     parsed = raw.select(
         "SRC_ACCOUNT",
@@ -109,6 +110,9 @@ def scan_transfers(raw: DataFrame) -> Scan:
     kept = parsed.where(F.col("TRX_TIME").isNotNull()).select(
         "SRC_ACCOUNT", "DST_ACCOUNT", F.col("TRX_TIME").alias("TRX_DATETIME"), "TRX_TYPE", "TRX_AMT"
     )
+    if counts is not None:
+        ok = F.col("TRX_TIME").isNotNull()
+        parsed = parsed.observe(counts, F.count(F.lit(1)).alias("read"), F.count_if(ok).alias("kept"), F.count_if(~ok).alias("quarantined"))
     quarantine = parsed.where(F.col("TRX_TIME").isNull()).select(
         "SRC_ACCOUNT",
         "DST_ACCOUNT",
@@ -120,16 +124,6 @@ def scan_transfers(raw: DataFrame) -> Scan:
     return Scan(kept, quarantine)
 
 
-def transfer_scan_counts(raw: DataFrame) -> DataFrame:
-    """One row with the numbers of transfer rows read, kept and quarantined, in one pass."""
-    ok = parse_event_time(F.col("TRX_DATETIME")).isNotNull()
-    return raw.agg(
-        F.count(F.lit(1)).alias("read"),
-        F.count_if(ok).alias("kept"),
-        F.count_if(~ok).alias("quarantined"),
-    )
-
-
 def scan_balances(raw: DataFrame) -> DataFrame:
     """Day-end balances with NaN as NULL. Every row is kept, repeats included."""
     return raw.select("ACCOUNT_ID", F.col("DATE").cast("date").alias("DATE"), nan_to_null(F.col("AVAILABLE_BALANCE")).alias("AVAILABLE_BALANCE"))

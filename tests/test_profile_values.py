@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.config import DEFAULT
 from lapsewatch.models import boosting
+from lapsewatch.models.forest import ForestSettings
 from lapsewatch.models.training import TrainingPlan
 from lapsewatch.plans import features, models, monitoring
 from lapsewatch.sources.tables import BALANCES, KYC, LABELS, SCORING, TRANSFERS_RAW
@@ -43,7 +44,7 @@ def test_any_region_text_reaches_features_models_and_a_refresh(spark, tmp_path):
     assert monitoring.feature_drift(spark, folder).where(F.col("feature") == "REGION_Cox`s Bazar").count() == 1
 
     quick = boosting.COX.with_(rounds=2)
-    plan = TrainingPlan(cox=quick, aft=quick, classifier=quick, forest=boosting.FOREST.with_(trees=2))
+    plan = TrainingPlan(cox=quick, aft=quick, classifier=quick, forest=ForestSettings(trees=2))
     models.train_and_store(spark, folder, str(tmp_path / "models"), plan=plan)
     assert models.score_as_of(spark, folder, str(tmp_path / "models"), DEFAULT.cutoff + dt.timedelta(days=1)).count() == 40
 

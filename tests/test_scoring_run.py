@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.config import DEFAULT
 from lapsewatch.models import boosting
+from lapsewatch.models.forest import ForestSettings
 from lapsewatch.models.training import TrainingPlan
 from lapsewatch.plans import scoring
 from lapsewatch.plans.scoring_run import STAGES, ScoringRun, content_digest
@@ -16,7 +17,7 @@ from lapsewatch.sources.tables import Tables
 from frames import assert_same
 
 QUICK = boosting.COX.with_(rounds=2)
-PLAN = TrainingPlan(cox=QUICK, aft=QUICK, classifier=QUICK, forest=boosting.FOREST.with_(trees=2))
+PLAN = TrainingPlan(cox=QUICK, aft=QUICK, classifier=QUICK, forest=ForestSettings(trees=2))
 CFG = DEFAULT.with_(risk_candidates=10, prob_candidates=6)
 
 
