@@ -6,7 +6,8 @@ find it. Vectors are dealt out to trees of bounded size. Inner pages hold routin
 vectors with their covering radius, leaf pages hold vectors, and both hold each entry's
 distance to the routing vector above. A search visits pages by their least possible
 distance, and skips entries that the triangle inequality rules out before computing
-their distance. Every block of queries meets every tree in a task of its own.
+their distance. Trees and queries meet in the workers: a tree goes there once for every
+``VISIT`` blocks of queries, and neither passes through the driver.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from lapsewatch.llm.frames import stored, table
 
 TREE_ROWS = 16_000
 QUERY_BLOCK = 1_000
+VISIT = 16  # blocks of queries that one copy of a tree serves
+MOST_TASKS = 2_000
 PAGE = 128
 FANOUT = 16
 
@@ -134,18 +137,25 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5, tree_rows:
         points = _lifted(part, dims, 0.0)
         return pd.DataFrame({"block": part["block"].iloc[:1], "queries": [pickle.dumps((part["vec_id"].tolist(), points))]})
 
-    def ask(part: pd.DataFrame) -> pd.DataFrame:
-        root, pages = pickle.loads(part["pages"].iloc[0])
-        ids, points = pickle.loads(part["queries"].iloc[0])
-        found = [(q, i, int(score)) for q, point in zip(ids, points) for score, i in search(pages, root, q, point, length, k)]
+    def ask(tree: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(tree):
+            root, pages = pickle.loads(tree["pages"].iloc[0])
+            for ids, points in map(pickle.loads, asked["queries"]):
+                found += [(q, i, int(score)) for q, point in zip(ids, points) for score, i in search(pages, root, q, point, length, k)]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
     spread = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     trees = stored(vectors.select("vec_id", "vector", spread(n_trees).alias("tree")).groupBy("tree").applyInPandas(plant, "tree int, pages binary"))
     blocks = queries.select("vec_id", "vector", spread(n_blocks).alias("block")).groupBy("block").applyInPandas(pack, "block int, queries binary")
-    # A stated set of queries meets all vectors, one block and one tree at a time.
-    meetings = blocks.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)))).join(trees, "tree")
-    found = meetings.groupBy("tree", "block").applyInPandas(ask, schema)
+    # A stated set of queries meets all vectors. A join could broadcast the trees, whose files are
+    # far smaller than the trees themselves where vectors are alike; grouping both sides never does.
+    n_visits = -(-n_blocks // VISIT)
+    tasks = min(n_trees * n_visits, MOST_TASKS)
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    served = trees.withColumn("visit", each(n_visits)).repartition(tasks, "tree", "visit")
+    asking = blocks.withColumn("visit", F.floor(F.col("block") / VISIT).cast("int")).withColumn("tree", each(n_trees)).repartition(tasks, "tree", "visit")
+    found = served.groupBy("tree", "visit").cogroup(asking.groupBy("tree", "visit")).applyInPandas(ask, schema)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -27,6 +27,17 @@ def test_equals_all_products(spark, spread):
     assert sorted(tuple(r) for r in found.collect()) == sorted(expected(ids, vectors, [i for i in ids if i % 20 == 0], 5))
 
 
+def test_no_tree_passes_through_the_driver(spark):
+    """Trees of equal vectors take little room in files, but much in memory."""
+    rng = np.random.default_rng(4)
+    vectors = np.floor(rng.normal(0, 40, (5, 12)))[rng.integers(0, 5, 800)]
+    ids = list(range(800))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, vectors)], "vec_id long, vector array<double>")
+    found = metric_search.top_products(table, table.where("vec_id % 20 = 0"), tree_rows=300, query_block=2)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in found.collect()) == sorted(expected(ids, vectors, [i for i in ids if i % 20 == 0], 5))
+
+
 def test_search_skips_most_vectors_of_clustered_data():
     rng = np.random.default_rng(3)
     vectors = np.repeat(rng.normal(0, 100, (40, 8)), 250, axis=0) + rng.normal(0, 1, (10_000, 8))
