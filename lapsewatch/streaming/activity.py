@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -167,10 +167,15 @@ def run_tiles(transfers: DataFrame, store: TileStore, checkpoint: str, name: str
 
 
 def _latest_of(rows: DataFrame) -> DataFrame:
-    """Per account, the latest date's sums; rows of one date add up."""
-    per_day = rows.groupBy(KEY, "DATE").agg(F.sum("bal_sum").alias("bal_sum"), F.sum("n_values").alias("n_values"))
-    w = Window.partitionBy(KEY).orderBy(F.desc("DATE"))
-    return per_day.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    """Per account, the latest date's sums; rows of one date add up.
+
+    The latest dates are found first, and only their rows are summed up. So a task holds its
+    accounts, never their days: the hash join keeps the dates and lets the rows pass by.
+    """
+    latest = rows.groupBy(F.col(KEY).alias("_key")).agg(F.max("DATE").alias("_latest"))
+    at_latest = F.col(KEY).eqNullSafe(F.col("_key")) & F.col("DATE").eqNullSafe(F.col("_latest"))
+    last_day = rows.join(latest.hint("shuffle_hash"), at_latest, "left_semi")
+    return last_day.groupBy(KEY, "DATE").agg(F.sum("bal_sum").alias("bal_sum"), F.sum("n_values").alias("n_values"))
 
 
 def merge_latest_balances(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -189,8 +194,8 @@ def run_latest_balances(balances: DataFrame, store: KeyedTable, checkpoint: str,
     rows = balances.select(KEY, F.col("DATE").cast("date").alias("DATE"), b.alias("b")).where(F.col("b").isNotNull())
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy(KEY, "DATE").agg(F.sum("b").alias("bal_sum"), F.count("b").alias("n_values"))
-        store.merge(_latest_of(partial), str(batch_id), merge_latest_balances)
+        reports = batch.select(KEY, "DATE", F.col("b").alias("bal_sum"), F.lit(1).cast("bigint").alias("n_values"))
+        store.merge(_latest_of(reports), str(batch_id), merge_latest_balances)
 
     writer = rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

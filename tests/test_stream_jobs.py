@@ -129,3 +129,13 @@ def test_merge_rewrites_only_touched_buckets_and_drops_old_folders(spark, tmp_pa
     changed = next(b for b in before if before[b] != after[b])
     assert len(list((tmp_path / "t").glob(f"v*/_bucket={changed}"))) == 2
     assert store.merge(spark.createDataFrame([], schema), "empty", rule) and not store.merge(spark.createDataFrame([], schema), "empty", rule)
+
+
+def test_latest_balances_sum_up_only_the_latest_day(spark):
+    """Days are told apart before anything is summed up, so no task holds all days of its accounts."""
+    day = lambda n: dt.date(2024, 3, n)
+    rows = [("A", day(1), 5.0, 1), ("A", day(2), 1.0, 1), ("A", day(2), 2.0, 1), ("B", day(1), 4.0, 1), ("C", None, 3.0, 1), (None, day(1), 8.0, 1), (None, day(3), 9.0, 2)]
+    found = act._latest_of(spark.createDataFrame(rows, act.LATEST_BALANCE))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert [line for line in plan.splitlines() if "Aggregate" in line or "Join" in line][1].lstrip(" +-:").startswith("Join LeftSemi")
+    assert set(map(tuple, found.collect())) == {("A", day(2), 3.0, 2), ("B", day(1), 4.0, 1), ("C", None, 3.0, 1), (None, day(3), 9.0, 2)}
