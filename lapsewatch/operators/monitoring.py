@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.columns import named
 from lapsewatch.operators.metrics import concordance
 from lapsewatch.operators.population import KEY, Population
 from lapsewatch.operators.ranking import average_rank, positions
@@ -97,11 +101,75 @@ def drift(values: DataFrame) -> DataFrame:
     return means.join(ks, "feature").select("feature", "mean_train", "mean_scoring", "ks")
 
 
-def signal(values: DataFrame, labels: DataFrame) -> DataFrame:
-    """How well each feature alone orders labelled accounts by time to churn."""
-    rows = values.join(labels, KEY).select("feature", (F.round("value", 6) + F.lit(0.0)).alias("risk"), D, E)
-    found = concordance(rows, ["feature"]).select("feature", "c_index")
-    return values.select("feature").distinct().join(found, "feature", "left").select("feature", "c_index", F.abs(F.col("c_index") - 0.5).alias("strength"))
+def pairs_within(rows: pd.DataFrame) -> pd.DataFrame:
+    """Concordant and tied pairs of each ``feature`` among ``rows``, which are sorted by feature and value.
+
+    Counts the pairs as ``metrics.concordance`` does, one bit level of the duration's rank at a
+    time. A row counts as ``n`` accounts.
+    """
+    f, v, n, e = (rows[c].to_numpy() for c in ("feature", "value", "n", E))
+    k = 2 * np.unique(rows[D], return_inverse=True)[1] + 1 - e
+    names, at = np.unique(f, return_inverse=True)
+    found = np.zeros((2, len(names)))
+    for level in range(int(k.max()).bit_length()):
+        prefix = at * (int(k.max()) + 1) + (k >> (level + 1))
+        order = np.argsort(prefix, kind="stable")
+        p, value, later = prefix[order], v[order], (k[order] >> level) & 1
+        new = np.concatenate(([True], p[1:] != p[:-1]))
+        starts = np.flatnonzero(new | np.concatenate(([True], value[1:] != value[:-1])))
+        first = np.maximum.accumulate(np.where(new, np.arange(len(p)), 0))[starts]
+        so_far = np.concatenate(([0], np.cumsum(n[order] * later)))
+        churned = np.add.reduceat(n[order] * (e[order] == 1) * (1 - later), starts)
+        same = np.add.reduceat(n[order] * later, starts)
+        for out, pairs in zip(found, (churned * (so_far[starts] - so_far[first]), churned * same)):
+            out += np.bincount(at[order][starts], weights=pairs, minlength=len(names))
+    return pd.DataFrame({"feature": names, "concordant": found[0], "tied": found[1]})
+
+
+def _blocks(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """Sorted rows in blocks of about ``size`` that never part equal values of a feature."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch.assign(n=1))
+        if sum(map(len, held)) < size:
+            continue
+        rows = pd.concat(held, ignore_index=True)
+        last = (rows["feature"] == rows["feature"].iloc[-1]) & (rows["value"] == rows["value"].iloc[-1])
+        if not last.all():
+            yield rows[~last]
+        # However often the last value goes on, it is held once for every duration and flag.
+        held = [rows[last].groupby(["feature", "value", D, E], as_index=False)["n"].sum()]
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def signal(table: DataFrame, features: list[str], labels: DataFrame, block: int = 500_000) -> DataFrame:
+    """How well each of the ``features`` of ``table`` alone orders labelled accounts by time to churn.
+
+    All values are sorted once over the cluster. Pairs within a block of neighbouring values are
+    counted where the block lies; for pairs of different blocks it is enough to know how many
+    accounts of each duration a block has.
+    """
+    # Adding 0 makes -0 and 0 one value.
+    entries = [F.struct(F.lit(i).alias("feature"), (F.round(named(c).cast("double"), 6) + F.lit(0.0)).alias("value")) for i, c in enumerate(features)]
+    known = table.join(labels.select(KEY, F.col(D).cast("double").alias(D), F.col(E).cast("int").alias(E)), KEY)
+    values = known.select(D, E, F.inline(F.array(*entries))).repartitionByRange("feature", "value").sortWithinPartitions("feature", "value")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _blocks(batches, block):
+            if len(rows):
+                held = rows.groupby(["feature", D, E], as_index=False)["n"].sum()
+                held["block"] = held["feature"].map(rows.groupby("feature")["value"].min())
+                yield held.assign(concordant=0.0, tied=0.0)
+                yield pairs_within(rows).assign(**{D: 0.0, E: 0, "n": 0, "block": 0.0})
+
+    counted = checkpointed(values.mapInPandas(count, f"feature int, block double, {D} double, {E} int, n bigint, concordant double, tied double"))
+    within = counted.groupBy("feature").agg(F.sum("concordant").alias("_concordant"), F.sum("tied").alias("_tied"))
+    between = concordance(counted.where("n > 0"), ["feature"], "block", weight="n").select("feature", "comparable", "concordant")
+    c = F.when(F.col("comparable") > 0, (F.col("concordant") + F.col("_concordant") + 0.5 * F.col("_tied")) / F.col("comparable")).alias("c_index")
+    found = between.join(within, "feature").select(F.col("feature").alias("_at"), c)
+    names = table.sparkSession.createDataFrame([*enumerate(features)], "_at int, feature string")
+    return names.join(found, "_at", "left").select("feature", "c_index", F.abs(F.col("c_index") - 0.5).alias("strength"))
 
 
 def indicator_drift(table: DataFrame, indicators: DataFrame) -> DataFrame:

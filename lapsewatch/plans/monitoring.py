@@ -74,7 +74,7 @@ def feature_signal(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAUL
     """Which features matter by themselves: the concordance of each with time to churn."""
     s = Study(spark, data_dir, cfg)
     table = checkpointed(s.feature_table())
-    return monitoring.signal(_feature_values(table), s.labels).unionByName(monitoring.indicator_signal(table, _indicators(s), s.labels))
+    return monitoring.signal(table, [c for c in table.columns if c not in (KEY, "profile")], s.labels).unionByName(monitoring.indicator_signal(table, _indicators(s), s.labels))
 
 
 def segment_changes(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:

@@ -1,6 +1,7 @@
 """Monitoring jobs against reference SQL or a plain loop, and refreshes from stored models."""
 
 import datetime as dt
+import random
 
 import numpy as np
 import pytest
@@ -90,3 +91,19 @@ def test_refresh_scores_from_stored_models(spark, data_root, tmp_path):
     assert later.count() == Tables(spark, folder).scoring_accounts.count()
     assert later.where("RISK_SCORE <= 0 OR SURV_PROB_30D < SURV_PROB_60D OR SURV_PROB_60D < SURV_PROB_90D OR isnan(SURV_PROB_90D)").isEmpty()
     assert_same(stores.read_scores_csv(spark, f"{out}/scores-2024-04-02/scores_csv").toPandas(), later.toPandas())
+
+
+def test_signal_counts_pairs_of_all_blocks_without_repeating_rows(spark):
+    """Made-up accounts with many equal values, cut into small blocks."""
+    rng = random.Random(8)
+    rows = [(str(i), rng.choice([0.0, 0.0, rng.random()]), float(rng.randint(0, 3)), float(rng.randint(0, 9)), rng.randint(0, 1)) for i in range(300)]
+    table = spark.createDataFrame([r[:3] for r in rows], "ACCOUNT_ID string, a double, b double")
+    labels = spark.createDataFrame([(r[0], *r[3:]) for r in rows], "ACCOUNT_ID string, DURATION_DAYS double, EVENT_FLAG int")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = {r.feature: r.c_index for r in monitoring.signal(table, ["a", "b"], labels, block=20).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for name, at in (("a", 1), ("b", 2)):
+        pairs = [(x[at], y[at]) for x in rows if x[4] for y in rows if x[3] < y[3] or (x[3] == y[3] and not y[4])]
+        assert found[name] == pytest.approx(sum(1.0 if x > y else 0.5 if x == y else 0.0 for x, y in pairs) / len(pairs))
