@@ -243,10 +243,11 @@ def _descend(texts: DataFrame, nets: list[Network], rates: list[float]) -> list[
                     for k, net in enumerate(own):
                         if k != fold:
                             _step(net, ids, block[i].toxic, rate)
-        return [np.array([n]), *(n * part for net in own for part in _parts(net))]
+        # Only the changes are sent: most words do not occur in a task's texts, and zeros take no space.
+        return [np.array([n]), *(n * (part - was) for net, first in zip(own, sent.value) for part, was in zip(_parts(net), _parts(first)))]
 
-    total, *parts = _summed(texts, work)
-    parts = [(p / total[0]).astype(np.float32) for p in parts]
+    total, *moved = _summed(texts, work)
+    parts = [(was + m / total[0]).astype(np.float32) for was, m in zip([p for net in nets for p in _parts(net)], moved)]
     return [Network(*parts[i : i + 4], float(parts[i + 4][0])) for i in range(0, len(parts), 5)]
 
 
