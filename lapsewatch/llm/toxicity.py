@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.bytewords import Words, groups, mix, words
-from lapsewatch.llm.frames import held_out, table
+from lapsewatch.llm.frames import BROADCAST_IDS, held_out, table
 from lapsewatch.session import checkpointed
 
 BUCKETS = 1 << 15
@@ -120,12 +120,12 @@ def _step(net: Network, ids: np.ndarray, label: int, rate: float) -> None:
 
 
 def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word ids of every text with words, in two bytes each: a column's ids differ by less than ``BUCKETS``."""
+    """Compressed word ids of every text with words, in two bytes each: a column's ids differ by less than ``BUCKETS``."""
     for batch in batches:
         for i, j in groups(batch.column(2)):
             found = words(batch.column(2).slice(i, j - i))
             ids = (word_ids(found) % BUCKETS).astype(np.uint16)
-            packed = [ids[a:b].tobytes() if b > a else None for a, b in zip(found.first[:-1], found.first[1:])]
+            packed = [zlib.compress(ids[a:b].tobytes(), 1) if b > a else None for a, b in zip(found.first[:-1], found.first[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, j - i), batch.column(1).slice(i, j - i), pa.array(packed, pa.binary())], names=["toxic", "lang", "ids"])
 
 
@@ -151,8 +151,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Example]]:
     held: list[Example] = []
     in_order = lambda rows: sorted(rows, key=lambda r: (r.packed, r.toxic))
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            held.append(Example(*row))
+        for toxic, lang, packed in zip(*(c.to_pylist() for c in batch.columns)):
+            held.append(Example(toxic, lang, zlib.decompress(packed)))
             if len(held) == BLOCK:
                 yield in_order(held)
                 held = []
@@ -259,10 +259,13 @@ def train(docs: DataFrame, labels: DataFrame, steps: int = 10_000) -> ToxicityMo
     unless both classes occur.
     """
     known = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    texts = docs.select("doc_id", _lang(docs), F.col("text").cast("string").alias("text")).join(known, "doc_id")
-    tasks = min(TASKS, -(-known.count() // BLOCK))
-    if not tasks:
+    n = known.count()
+    if not n:
         return None
+    tasks = min(TASKS, -(-n // BLOCK))
+    # Texts stay where they are as long as the labels fit every executor.
+    known = F.broadcast(known) if n <= BROADCAST_IDS else known
+    texts = docs.select("doc_id", _lang(docs), F.col("text").cast("string").alias("text")).join(known, "doc_id")
     rows = checkpointed(texts.select("toxic", "lang", "text").mapInArrow(_word_rows, "toxic int, lang string, ids binary").where("ids IS NOT NULL").repartition(tasks))
     return fit(rows, steps)
 

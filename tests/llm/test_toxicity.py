@@ -63,6 +63,22 @@ def test_every_labelled_text_is_learned_from(spark, monkeypatch):
     assert found.where("predicted = toxic").count() >= 5900
 
 
+def test_texts_are_not_shuffled_and_their_words_are_stored_small(spark, monkeypatch):
+    rows = made_rows()
+    docs = spark.createDataFrame([(r[0], f"{r[1]} " * 10) for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[3]) for r in rows], "doc_id long, toxic int")
+    kept = []
+    monkeypatch.setattr(toxicity, "checkpointed", lambda df: kept.append(df) or df)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert toxicity.train(docs, labels)
+        assert "SortMergeJoin" not in kept[0]._jdf.queryExecution().executedPlan().toString()
+        assert kept[0].selectExpr("sum(length(ids))").first()[0] < 0.5 * docs.selectExpr("sum(length(text))").first()[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_few_labels_are_enough(spark):
     """About 50 toxic texts among 400."""
     rng = random.Random(9)
