@@ -81,17 +81,18 @@ def take_in_transfers(spark: SparkSession, data_dir: str, folder: str) -> TileSt
     return store
 
 
-def transfer_features_now(spark: SparkSession, data_dir: str, tiles: DataFrame, cfg: StudyConfig) -> DataFrame:
-    """Every transfer feature as of the latest day in ``tiles``, one row per population account.
+def transfer_features_now(spark: SparkSession, data_dir: str, store: TileStore, cfg: StudyConfig) -> DataFrame:
+    """Every transfer feature as of the latest day in ``store``, one row per population account.
 
     The observation period keeps its length and ends on that day; ``as_of_day`` is null, and all
     features are as without transfers, if there is none.
     """
+    tiles = store.read()
     latest = tiles.agg(F.max("day")).first()[0]
     moved = (latest or cfg.cutoff) - cfg.cutoff
     now = cfg.with_(cutoff=cfg.cutoff + moved, period_start=cfg.period_start + moved)
     study = Study(spark, data_dir, now, tiles=tiles)
-    study.top_types = Study(spark, data_dir, cfg).top_types  # the columns stay those of the first load
+    study.top_types = Study(spark, data_dir, cfg, tiles=store.read("transfers")).top_types  # the columns stay those of the first load
     table = inter.with_interactions(study.transaction_features(with_types=True), now)
     return clean_numeric(table).withColumn("as_of_day", F.lit(latest).cast("date"))
 
@@ -103,8 +104,8 @@ def stream_feature_refresh(spark: SparkSession, data_dir: str, cfg: StudyConfig
     ``features`` in ``out_dir`` (by default a new folder beside the checkpoints).
     """
     out = out_dir or stores.scratch_path(spark, "feature_refresh")
-    tiles = take_in_transfers(spark, data_dir, out).read()
-    stores.write_features(transfer_features_now(spark, data_dir, tiles, cfg), f"{out}/features")
+    store = take_in_transfers(spark, data_dir, out)
+    stores.write_features(transfer_features_now(spark, data_dir, store, cfg), f"{out}/features")
     table = stores.read_features(spark, f"{out}/features")
     entries = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in table.columns if c not in (KEY, "as_of_day")]
     return table.select(KEY, "as_of_day", F.inline(F.array(*entries)))

@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.config import DEFAULT
+from lapsewatch.operators import tiles
+from lapsewatch.operators.population import Population
 from lapsewatch.operators.tiles import day_tiles
+from lapsewatch.operators.transactions import TopType
 from lapsewatch.plans import models, streams
 from lapsewatch.sources.tables import DELIVERIES, TRANSFERS_RAW, Tables, scan_transfers
 from lapsewatch.sources.tile_store import TileStore
@@ -28,6 +31,23 @@ def test_tiles_give_the_features_of_their_transfers(spark, data_root, folder, li
     assert_same(tiled.transaction_features(True).toPandas(), raw.transaction_features(True).toPandas())
 
 
+def test_tiles_are_summed_up_where_transfers_are_read(spark, monkeypatch):
+    """Only one shuffle lies between transfers and features: that of the tiles by account."""
+    monkeypatch.setattr(tiles, "TOGETHER", 2)
+    times = ["2024-03-01 10:00:00", "2024-03-01T11:00:00", "2024-03-01 12:00:00.5", "2024-03-02 09:00:00", "not a time"]
+    rows = spark.createDataFrame([("A", "B", t, "P2P", float(i)) for i, t in enumerate(times)] + [("A", None, times[0], None, None)], TRANSFERS_RAW)
+    made = day_tiles(scan_transfers(rows).kept)
+    assert "Exchange" not in made._jdf.queryExecution().executedPlan().toString()
+    found = {(r.ACCOUNT_ID, r.side, r.TRX_TYPE, r.day.day): (r.n, r.n_amt, r.amt_sum) for r in made.groupBy("ACCOUNT_ID", "side", "TRX_TYPE", "day").agg(F.sum("n").alias("n"), F.sum("n_amt").alias("n_amt"), F.sum("amt_sum").alias("amt_sum")).collect()}
+    own = {("P2P", 1): (3, 3, 3.0), ("P2P", 2): (1, 1, 3.0), (None, 1): (1, 0, None)}
+    assert found == {("A", "out", *k): v for k, v in own.items()} | {("B" if k[0] else None, "in", *k): v for k, v in own.items()}
+
+    top = [TopType("out", 1, "P2P", 4, "p2p")]
+    block = tiles.transaction_block(made, Population(spark.createDataFrame([("A",)], "ACCOUNT_ID string"), 10), DEFAULT, top)
+    assert block._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert block.select("out_p2p_count", "out_p2p_sum").collect() == [(4, 6.0)]
+
+
 def linked(data_root, folder, skip):
     base = f"{data_root}/sf0.001"
     os.makedirs(folder)
